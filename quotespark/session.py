@@ -18,6 +18,8 @@ def configure(spark: SparkSession) -> SparkSession:
     hour truncation independent of where the job runs.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A snapshot body that names a coin twice keeps the later entry.
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return spark
 
 
@@ -31,7 +33,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = tempfile.mkdtemp(prefix="quotespark-")
         spark.conf.set(CHECKPOINT_DIR_CONF, path)
-        spark.sparkContext.setCheckpointDir(path)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{path.rstrip('/')}/rdd-checkpoints")
     return path
 
 
