@@ -202,3 +202,10 @@ def load_report(spark: SparkSession, root: str) -> DataFrame:
         "snapshots", snaps, snap_keys, tables.stored_snapshots(spark, root), schemas.SNAPSHOT_KEY
     )
     return bar_report.unionByName(snap_report)
+
+
+def jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """The stored bars written to a JDBC table and read back in parallel ranges."""
+    from quotespark.sources.jdbc import bars_roundtrip
+
+    return bars_roundtrip(spark, tables.stored_bars(spark, root))
