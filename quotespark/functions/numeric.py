@@ -14,7 +14,7 @@ Both stay JVM-side expressions inside whole-stage codegen.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -95,6 +95,37 @@ def percent(numerator: str, denominator: str, on_zero: str = "error") -> Column:
     return F.expr(percent_sql(numerator, denominator, on_zero))
 
 
+def with_percent(df: DataFrame, out: str, numerator: str, denominator: str, on_zero: str = "error") -> DataFrame:
+    """Add ``out`` = :func:`percent_sql` of two SQL expressions, each evaluated once per row.
+
+    The operands are scaled to whole units in their own columns first. The
+    rounding refers to each several times, and the optimizer does not inline
+    a computed column that is referenced more than once, so neither operand
+    (nor the decimals it is built from) is re-evaluated per reference.
+    """
+    n, d = f"_{out}_units_n", f"_{out}_units_d"
+    scaled = df.withColumn(n, F.expr(f"CAST(({numerator}) * {_SCALE_UNITS} AS DECIMAL(38,0))")).withColumn(
+        d, F.expr(f"CAST(({denominator}) * {_SCALE_UNITS} AS DECIMAL(38,0))")
+    )
+    return scaled.withColumn(out, F.expr(_percent_of_units_sql(n, d, on_zero))).drop(n, d)
+
+
+def _percent_of_units_sql(n: str, d: str, on_zero: str) -> str:
+    rounded = (
+        f"CAST(CAST(sign({n}) * sign({d}) AS BIGINT)"
+        f" * ((20000 * abs({n}) + abs({d})) div (2 * abs({d}))) * 0.01 AS DECIMAL(20,2))"
+    )
+    return f"CASE WHEN {d} = 0 THEN {_on_zero_sql(on_zero)} ELSE {rounded} END"
+
+
+def _on_zero_sql(on_zero: str) -> str:
+    if on_zero == "null":
+        return "NULL"
+    if on_zero == "error":
+        return "raise_error('division by zero: a price ratio has a zero denominator')"
+    raise ValueError(f"on_zero must be 'error' or 'null', not {on_zero!r}")
+
+
 def mean_rounded_sql(total_hundredths: str, count: str) -> str:
     """SQL for an exact mean of hundredths, rounded to 2 places halves away from zero.
 

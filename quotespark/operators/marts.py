@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotespark.functions.labels import day_type
-from quotespark.functions.numeric import percent, percent_sql
+from quotespark.functions.numeric import with_percent
 from quotespark.operators.ordered import DEFAULT_BLOCK_ROWS, blocked_series, block_window, finish, trailing
 
 SHORT_ROWS = 7
@@ -20,14 +20,13 @@ LONG_ROWS = 30
 
 def with_pct_change(stg: DataFrame, on_zero: str = "error") -> DataFrame:
     """Add ``pct_change``: round((close - open) / open * 100, 2), exact."""
-    return stg.withColumn("pct_change", percent("close - open", "open", on_zero))
+    return with_percent(stg, "pct_change", "close - open", "open", on_zero)
 
 
 def bar_changes(stg: DataFrame, on_zero: str = "error") -> DataFrame:
     """ticker, datetime, pct_change and day_type per staged bar; no shuffle."""
-    return with_pct_change(stg.select("ticker", "datetime", "open", "close"), on_zero).select(
-        "ticker", "datetime", "pct_change", day_type("pct_change").alias("day_type")
-    )
+    changes = with_pct_change(stg.select("ticker", "datetime", "open", "close"), on_zero)
+    return changes.select("ticker", "datetime", "pct_change", day_type("pct_change").alias("day_type"))
 
 
 def trailing_closes(
@@ -62,14 +61,16 @@ def mart_daily_performance(
 ) -> DataFrame:
     """One row per staged bar with its change, label, previous-bar return and moving averages."""
     t = trailing_closes(stg, short_rows, long_rows, block_rows)
+    t = with_percent(t, "pct_change", "close - open", "open", on_zero)
+    t = with_percent(t, "var_vs_yesterday", "close - prev_close", "prev_close", on_zero)
     return t.select(
         "ticker",
         "datetime",
         "open",
         "close",
-        F.expr(percent_sql("close - open", "open", on_zero)).alias("pct_change"),
-        day_type(F.expr(percent_sql("close - open", "open", on_zero))).alias("day_type"),
-        F.expr(percent_sql("close - prev_close", "prev_close", on_zero)).alias("var_vs_yesterday"),
+        "pct_change",
+        day_type("pct_change").alias("day_type"),
+        "var_vs_yesterday",
         F.col("ma_short").cast("double").alias("ma_7d"),
         F.col("ma_long").cast("double").alias("ma_30d"),
     )
@@ -83,9 +84,9 @@ def mart_volatility(stg: DataFrame, min_rows: int = 2, on_zero: str = "error") -
     rows are split across tasks; partial sums are combined map-side, so a
     ticker with a huge history is no hotter than any other.
     """
-    cents = (
-        stg.filter(F.col("open").isNotNull() & F.col("close").isNotNull())
-        .select("ticker", (F.expr(percent_sql("close - open", "open", on_zero)) * 100).cast("bigint").alias("c"))
+    both = stg.select("ticker", "open", "close").filter(F.col("open").isNotNull() & F.col("close").isNotNull())
+    cents = with_percent(both, "p", "close - open", "open", on_zero).select(
+        "ticker", (F.col("p") * 100).cast("bigint").alias("c")
     )
     sums = cents.groupBy("ticker").agg(
         F.count("c").alias("n"),
