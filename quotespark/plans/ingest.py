@@ -209,3 +209,9 @@ def jdbc_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     from quotespark.sources.jdbc import bars_roundtrip
 
     return bars_roundtrip(spark, tables.stored_bars(spark, root))
+
+
+def ingest_ops_dates(landed: DataFrame, assets: DataFrame) -> DataFrame:
+    """The UTC dates whose partitions a load of ``landed`` rewrites."""
+    accepted = ingest.accepted_bars(ingest.with_bar_reason(landed, assets))
+    return accepted.select(F.to_date("datetime").alias("date")).distinct()
