@@ -53,7 +53,7 @@ def incremental_daily_performance(spark: SparkSession, root: str) -> DataFrame:
     stored = tables.stored_bars(spark, root)
     table.create(spark, stored)
     mart = MartTable(f"{base}/mart")
-    mart.write(marts.mart_daily_performance(staging.stg_stock_prices(stored)), replace_only_present=False)
+    mart.create(marts.mart_daily_performance(staging.stg_stock_prices(stored)))
     query = start_bar_ingest(
         spark,
         landed_files(root, "bar_landings"),

@@ -44,18 +44,24 @@ def load_bars(
     """Validate landed bars, quarantine rejects, upsert the rest into ``table``."""
     reasoned = ingest.with_bar_reason(landed, assets).persist()
     try:
-        rejects = ingest.bar_rejects(reasoned)
-        write_quarantine(rejects, quarantine, batch)
-        written = table.merge(spark, ingest.accepted_bars(reasoned).drop("fetched_at"))
-        counts = reasoned.agg(
-            F.countDistinct("seq").alias("read"),
-            F.countDistinct(F.when(F.col("reason").isNotNull(), F.col("seq"))).alias("rejected"),
-        ).first()
-        return LoadResult("bars", counts["read"], counts["rejected"], written)
+        return load_validated_bars(spark, reasoned, table, quarantine, batch)
     finally:
         reasoned.unpersist()
 
 
+def load_validated_bars(
+    spark: SparkSession, reasoned: DataFrame, table: QuoteTable, quarantine: str, batch: str | None = None
+) -> LoadResult:
+    """Load bars that already carry their reject ``reason`` (see ``with_bar_reason``)."""
+    write_quarantine(ingest.bar_rejects(reasoned), quarantine, batch)
+    written = table.merge(spark, ingest.accepted_bars(reasoned).drop("fetched_at"))
+    counts = reasoned.agg(
+        F.countDistinct("seq").alias("read"),
+        F.countDistinct(F.when(F.col("reason").isNotNull(), F.col("seq"))).alias("rejected"),
+    ).first()
+    return LoadResult("bars", counts["read"], counts["rejected"], written)
+
+
 def load_snapshots(
     spark: SparkSession,
     responses: DataFrame,
