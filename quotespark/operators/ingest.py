@@ -130,13 +130,19 @@ def merge_latest(
     """Upsert: per key the row with the greatest ``seq`` across both sides.
 
     A winning row replaces the whole stored row, NULL measures included.
-    ``current`` rows without a ``seq`` column count as older than any landing,
-    so merging the same landings again changes nothing, and a late landing
-    with a lower ``seq`` never replaces a newer one.
+    ``current`` rows without a ``seq`` column count as older than any landing:
+    then the winners come from ``incoming`` alone and stored rows of other keys
+    pass through an anti-join, so the stored table is not shuffled when the
+    winners' keys are small enough to broadcast (adaptive execution checks
+    their size at run time). With a ``seq`` on both sides, both are ranked
+    together, so merging the same landings again changes nothing and a late
+    landing with a lower ``seq`` never replaces a newer one.
     """
-    if seq not in current.columns:
-        current = current.withColumn(seq, F.lit(None).cast("bigint"))
     cols = [*key, *columns]
+    if seq not in current.columns:
+        winners = latest_per_key(incoming.select(*cols), key, columns, seq)
+        kept = current.join(winners.select(*key), list(key), "left_anti")
+        return kept.withColumn(seq, F.lit(None).cast("bigint")).select(*cols).unionByName(winners.select(*cols))
     both = current.select(*cols).unionByName(incoming.select(*cols))
     return latest_per_key(both, key, columns, seq)
 
