@@ -102,11 +102,11 @@ def refreshed_daily_performance(spark: SparkSession, root: str) -> DataFrame:
     landed = tables.bar_landings(spark, root)
     accepted = ingest_ops.accepted_bars(ingest_ops.with_bar_reason(landed, tables.asset_universe(spark, root)))
     refreshed = ingest_plans.refreshed_bars(spark, root)
-    return marts.refresh_mart(
-        marts.mart_daily_performance(staging.stg_stock_prices(stored)),
-        refreshed,
-        accepted.select("ticker").distinct(),
-    )
+    touched = accepted.select("ticker").distinct()
+    # No mart was published before this load, so the previous mart is computed here, and
+    # only for the untouched tickers: each ticker's mart rows depend on its own bars alone.
+    previous = marts.mart_daily_performance(staging.stg_stock_prices(stored.join(touched, "ticker", "left_anti")))
+    return marts.refresh_mart(previous, refreshed, touched)
 
 
 def refreshed_volatility(spark: SparkSession, root: str) -> DataFrame:

@@ -45,10 +45,15 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def local_session(app: str = "quotespark", cores: str = "*") -> SparkSession:
-    """A local session for scripts and tests: UI off, UTC, adaptive execution."""
+    """A local session for scripts and tests: UI off, UTC, adaptive execution.
+
+    Executors run inside the driver's JVM here, so its heap (set at launch,
+    ``QUOTESPARK_DRIVER_MEMORY``, default 8g) is the memory of every task.
+    """
     spark = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
+        .config("spark.driver.memory", os.environ.get("QUOTESPARK_DRIVER_MEMORY", "8g"))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", os.environ.get("QUOTESPARK_SHUFFLE_PARTITIONS", "8"))
