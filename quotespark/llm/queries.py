@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotespark.llm import bpe, mixing, url_rules
+from quotespark.llm import bpe, language, language_model, line_rules, mixing, neighbours, quality, url_rules
+from quotespark.llm.training import crc_mod
 
 # Hosts with their subdomains, from the path on that the rule names.
 URL_RULES = [
@@ -40,3 +41,50 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The rated documents with their grade: 0 for toxic, 1 for low quality, 2 for neither."""
+    rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
+    rated = read(spark, folder, "labels").groupBy("doc_id").agg(F.min(rating).alias("grade"))
+    return read(spark, folder, "documents").select("doc_id", "text").join(rated, "doc_id")
+
+
+def document_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected grade of every document and whether it is good enough to train on."""
+    model = quality.fit(graded_documents(spark, folder), grades=3)
+    return quality.grade(read(spark, folder, "documents"), model)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = read(spark, folder, "documents")
+    held_out = crc_mod("doc_id", 5) == 0
+    model = language.fit(docs.filter(~held_out))
+    found = language.identify(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether its lines are mostly content."""
+    rated = read(spark, folder, "labels").groupBy("doc_id").agg(F.min("quality").alias("good"))
+    docs = read(spark, folder, "documents")
+    model = line_rules.fit(docs.select("doc_id", "text").join(rated, "doc_id"))
+    judged = line_rules.judge(docs, model)
+    return judged.select("doc_id", *line_rules.COUNTS, "base_failed", "kept", "content_share")
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document by a language model learned from six sevenths of them."""
+    docs = read(spark, folder, "documents")
+    held_out = crc_mod("doc_id", 7) == 2
+    model = language_model.fit(docs.filter(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"
+    )
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, by inner product."""
+    vectors = read(spark, folder, "embeddings")
+    return neighbours.search(vectors, vectors.filter(F.col("vec_id") % 20 == 0), 20)
