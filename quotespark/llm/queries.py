@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotespark.llm import bpe, language, language_model, line_rules, mixing, neighbours, quality, url_rules
+from quotespark.llm import bpe, language, language_model, line_rules, mixing, near_duplicates, neighbours, quality, url_rules
 from quotespark.llm.training import crc_mod
 
 # Hosts with their subdomains, from the path on that the rule names.
@@ -88,3 +88,8 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, by inner product."""
     vectors = read(spark, folder, "embeddings")
     return neighbours.search(vectors, vectors.filter(F.col("vec_id") % 20 == 0), 20)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents linked by 85 % equal sets of four-word shingles."""
+    return near_duplicates.group_near_duplicates(read(spark, folder, "documents"), width=4, percent=85)
