@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotespark.llm import bpe, language, language_model, line_rules, mixing, near_duplicates, neighbours, quality, url_rules
+from quotespark.llm import bpe, language, language_model, line_rules, mixing, near_duplicates, neighbours, quality, repeated_passages, url_rules
 from quotespark.llm.training import crc_mod
 
 # Hosts with their subdomains, from the path on that the rule names.
@@ -43,17 +43,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def graded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The rated documents with their grade: 0 for toxic, 1 for low quality, 2 for neither."""
+def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rated ones of ``docs`` with their ``grade``: 0 for toxic, 1 for low quality, 2 for neither."""
     rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    rated = read(spark, folder, "labels").groupBy("doc_id").agg(F.min(rating).alias("grade"))
-    return read(spark, folder, "documents").select("doc_id", "text").join(rated, "doc_id")
+    rated = labels.groupBy("doc_id").agg(F.min(rating).alias("grade"))
+    return docs.select("doc_id", "text").join(rated, "doc_id")
 
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document and whether it is good enough to train on."""
-    model = quality.fit(graded_documents(spark, folder), grades=3)
-    return quality.grade(read(spark, folder, "documents"), model)
+    docs = read(spark, folder, "documents")
+    return quality.grade(docs, quality.fit(graded(docs, read(spark, folder, "labels")), grades=3))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,3 +93,9 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents linked by 85 % equal sets of four-word shingles."""
     return near_duplicates.group_near_duplicates(read(spark, folder, "documents"), width=4, percent=85)
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages that stand in an earlier one are removed."""
+    cleaned = repeated_passages.remove_repeated_passages(read(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
