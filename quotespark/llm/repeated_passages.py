@@ -26,18 +26,19 @@ LENGTH = 50  # bytes a passage must have in common
 LEAD = 16  # leading bytes by which suffixes are sorted
 REACH = LENGTH - LEAD + 1  # positions in a passage where its anchor can lie
 AROUND = LENGTH + REACH - 1  # bytes that all passages around an anchor span
-BUCKET_ANCHORS = 400_000
+BUCKET_ANCHORS = 150_000
 SAMPLE_BYTES = 16 << 20  # text from which the splitters are drawn, about
 HELD_ANCHORS = 1_500_000  # what a task gathers before it deals it out
+HELD_PASSAGES = 300_000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 Columns = dict[str, np.ndarray]
 
 
 def pack(columns: Columns) -> bytes:
-    """Columns as one compressed value, byte planes apart since those of sorted numbers are alike."""
-    planes = [np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns.values()]
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(planes))
+    """Columns as one compressed value. Numbers are split into byte planes, which are alike in sorted ones; text stays whole."""
+    planes = [c.tobytes() if c.ndim > 1 else np.ascontiguousarray(c).view(np.uint8).reshape(len(c), -1).T.tobytes() for c in columns.values()]
+    return zstandard.ZstdCompressor(level=5).compress(b"".join(planes))
 
 
 def unpack(packed: list[bytes], kinds: dict[str, np.dtype]) -> Columns:
@@ -47,8 +48,10 @@ def unpack(packed: list[bytes], kinds: dict[str, np.dtype]) -> Columns:
         data = np.frombuffer(zstandard.ZstdDecompressor().decompress(value), np.uint8)
         n, at = len(data) // width, 0
         for name, kind in kinds.items():
-            plane = data[at : at + n * kind.itemsize].reshape(kind.itemsize, n)
-            found[name].append(np.ascontiguousarray(plane.T).view(kind).ravel())
+            plane = data[at : at + n * kind.itemsize]
+            if kind.kind != "V":
+                plane = np.ascontiguousarray(plane.reshape(kind.itemsize, n).T)
+            found[name].append(plane.view(kind).ravel())
             at += n * kind.itemsize
     return {name: np.concatenate(c) for name, c in found.items()}
 
@@ -234,7 +237,9 @@ def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns) -
     shared = rows.sparkSession.sparkContext.broadcast(splitters)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        listed_only = (b.filter(b.column("anchors").is_valid()) for b in batches)
+        held: list[Columns] = []
+        for part in slices(listed_only):
             data, ends, at, marks = anchors(part.column("body").to_pylist())
             starts = np.concatenate([[0], ends[:-1]])
             listed = part.column("anchors")
@@ -253,10 +258,21 @@ def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns) -
             bucket = bucket + (passage_keys(data, low) % spread.astype(np.uint64)).astype(np.int64)
             text = data[low[:, None] + np.arange(AROUND)]
             text[np.arange(AROUND) >= (n + LENGTH - 1)[:, None]] = 0
-            order = np.lexsort((second[row], first[row]))
             doc = np.searchsorted(ends, low, "right")
-            columns = {"text": text, "n": n.astype(np.uint8), "doc": part.column("id").to_numpy()[doc], "at": (low - starts[doc]).astype(np.int32)}
-            yield deal({k: c[order] for k, c in columns.items()}, bucket[order])
+            held.append({
+                "text": text, "n": n.astype(np.uint8), "doc": part.column("id").to_numpy()[doc], "at": (low - starts[doc]).astype(np.int32),
+                "first": first[row], "second": second[row], "bucket": bucket,
+            })
+            if sum(len(h["at"]) for h in held) > HELD_PASSAGES:
+                yield sorted_out(held)
+                held = []
+        if held:
+            yield sorted_out(held)
+
+    def sorted_out(held: list[Columns]) -> pa.RecordBatch:
+        columns = {k: np.concatenate([h[k] for h in held]) for k in held[0]}
+        order = multikey_order(columns["first"], columns["second"])
+        return deal({k: columns[k][order] for k in PASSAGES}, columns["bucket"][order])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = unpack([v for b in batches for v in b.column("packed").to_pylist()], PASSAGES)
@@ -280,8 +296,9 @@ def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns) -
         end = c["at"][row[last]] + nth[last] + LENGTH
         yield pa.record_batch([pa.array(doc[first]), pa.array((start << 32) | end)], ["id", "span"])
 
+    # An outer join, as when the spans are cut out, so that both read the texts from one shuffle.
     dealt = (
-        rows.join(candidates, "id").mapInArrow(emit, "bucket int, packed binary")
+        rows.join(candidates, "id", "left").mapInArrow(emit, "bucket int, packed binary")
         .repartitionById(len(splitters["first"]) + 1, F.col("bucket"))
     )
     return dealt.mapInArrow(compare, "id long, span long").groupBy("id").agg(F.collect_list("span").alias("spans"))
