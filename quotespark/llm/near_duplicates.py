@@ -16,7 +16,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -28,6 +28,9 @@ from quotespark.session import shared_dir
 FREQUENT_TOKENS = 1 << 17
 FREQUENT_TEXTS = 16
 COUNTED_TOKENS = 4_000_000
+# Bits that mark which texts a verification needs: a fixed size, whatever the number of texts.
+MARK_BITS = 1 << 24
+SKETCH = ["s0", "s1", "s2", "s3"]
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -97,6 +100,20 @@ def signatures(tokens: np.ndarray, frequent: np.ndarray, percent: int) -> np.nda
     return np.concatenate(found)
 
 
+def sketch(tokens: np.ndarray) -> np.ndarray:
+    """256 bits, each telling whether an odd number of tokens falls on it. Sets differ in at least as many tokens as their sketches in bits."""
+    odd = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def plausible(a: str, b: str, percent: int) -> Column:
+    """Whether two sets, by their sizes and sketches, can be similar; never false for those that are."""
+    size_a, size_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    apart = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH), F.lit(0))
+    near_in_size = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
+    return near_in_size & (apart * (100 + percent) <= (size_a + size_b) * (100 - percent))
+
+
 def frequent_tokens(rows: DataFrame, width: int) -> np.ndarray:
     """The tokens found in most texts, sorted, from counts over all texts. Tokens that a task meets once are not passed on."""
 
@@ -123,27 +140,38 @@ def frequent_tokens(rows: DataFrame, width: int) -> np.ndarray:
 def verified(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``low``, ``high``) whose whole sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("low", "high")).alias("id")).distinct()
+    slot = F.pmod(F.xxhash64("id"), F.lit(MARK_BITS))
+    words = (
+        wanted.select(slot.alias("slot")).groupBy(F.shiftright("slot", 3).alias("byte"))
+        .agg(F.bit_or(F.expr("shiftleft(1, cast(slot & 7 as int))")).alias("bits")).toPandas()
+    )
+    marks = np.zeros(MARK_BITS // 8, np.uint8)
+    marks[words["byte"].to_numpy(np.int64)] = words["bits"].to_numpy(np.uint8)
+    marks = rows.sparkSession.sparkContext.broadcast(marks)
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
-            sets = [s.tobytes() for s in shingle_sets(part.column("body").to_pylist(), width)]
-            yield pa.record_batch([part.column("id"), pa.array(sets, pa.binary())], ["id", "tokens"])
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            marked = (marks.value[slots >> 3] >> (slots & 7) & 1).astype(bool)
+            yield batch.select(["id", "body"]).filter(pa.array(marked))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, "low_tokens"):
+        for part in slices(batches, "low_body"):
             keep = []
-            for a, b in zip(part.column("low_tokens").to_pylist(), part.column("high_tokens").to_pylist()):
-                a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
+            sets = (shingle_sets(part.column(c).to_pylist(), width) for c in ("low_body", "high_body"))
+            for a, b in zip(*sets):
                 shared = int((a[np.minimum(np.searchsorted(a, b), len(a) - 1)] == b).sum())
                 keep.append(100 * shared >= percent * (len(a) + len(b) - shared))
             yield part.select(["low", "high"]).filter(pa.array(keep))
 
+    # Texts are read again where they lie and only marked ones travel; as text they are smaller than as sets.
     kind = rows.schema["id"].dataType.simpleString()
-    sets = rows.join(wanted, "id", "left_semi").mapInArrow(tokenize, f"id {kind}, tokens binary").dropDuplicates(["id"]).checkpoint()
+    marked = rows.withColumn("slot", slot).mapInArrow(pick, f"id {kind}, body binary")
+    marked = marked.join(wanted, "id", "left_semi").dropDuplicates(["id"])
     joined = (
-        pairs.join(sets.select(F.col("id").alias("low"), F.col("tokens").alias("low_tokens")), "low")
-        .join(sets.select(F.col("id").alias("high"), F.col("tokens").alias("high_tokens")), "high")
-        .select("low", "high", "low_tokens", "high_tokens")
+        pairs.join(marked.select(F.col("id").alias("low"), F.col("body").alias("low_body")), "low")
+        .join(marked.select(F.col("id").alias("high"), F.col("body").alias("high_body")), "high")
+        .select("low", "high", "low_body", "high_body")
     )
     return joined.mapInArrow(compare, f"low {kind}, high {kind}").checkpoint()
 
@@ -168,42 +196,47 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[bytes, object] = {}  # texts with equal sets follow the first that this task met
         for part in slices(batches):
-            ids, sizes, heads, found = part.column("id").to_pylist(), [], [], []
+            ids, sizes, heads, found, bits = part.column("id").to_pylist(), [], [], [], []
             for i, tokens in zip(ids, shingle_sets(part.column("body").to_pylist(), width)):
                 key = xxh3_64_intdigest(tokens.tobytes()).to_bytes(8, "big") + len(tokens).to_bytes(8, "big") + tokens[:1].tobytes()
                 head = first.setdefault(key, i) if len(tokens) else i
                 sizes.append(len(tokens))
                 heads.append(head)
+                bits.append(sketch(tokens))
                 found.append(signatures(tokens, frequent.value, percent) if head == i and len(tokens) else np.zeros(0, np.uint64))
             flat = pa.array(np.concatenate(found).view(np.int64))
             ends = pa.array(np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32))
             yield pa.record_batch(
-                [part.column("id"), pa.array(sizes, pa.int64()), pa.array(heads, part.column("id").type), pa.ListArray.from_arrays(ends, flat)],
-                ["id", "n", "head", "signatures"],
+                [part.column("id"), pa.array(sizes, pa.int64()), pa.array(heads, part.column("id").type), pa.ListArray.from_arrays(ends, flat), *map(pa.array, np.stack(bits, 1))],
+                ["id", "n", "head", "signatures", *SKETCH],
             )
 
-    indexed = rows.mapInArrow(index, f"id {kind}, n long, head {kind}, signatures array<long>").checkpoint()
-    entries = indexed.select(F.explode("signatures").alias("signature"), F.col("id").alias("node"), "n")
+    indexed = rows.mapInArrow(index, f"id {kind}, n long, head {kind}, signatures array<long>, {', '.join(f'{s} long' for s in SKETCH)}").checkpoint()
+    # One sketch for each node, also where rows repeat an id.
+    sketches = indexed.select(F.col("id").alias("node"), "n", *SKETCH).dropDuplicates(["node"])
+    entries = indexed.select(F.explode("signatures").alias("signature"), F.col("id").alias("node"))
     leaders = entries.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last")
     shared = entries.join(leaders.drop("last"), "signature").checkpoint()
-    tried = shared.filter("leader < node").select(F.col("leader").alias("low"), F.col("node").alias("high")).distinct().checkpoint()
+    tried = shared.filter("leader < node").select(F.col("leader").alias("low"), F.col("node").alias("high")).distinct()
+    tried = (
+        tried.join(sketches.alias("a"), F.col("low") == F.col("a.node")).join(sketches.alias("b"), F.col("high") == F.col("b.node"))
+        .filter(plausible("a", "b", percent)).select("low", "high").checkpoint()
+    )
     copies = indexed.filter("id != head").select(F.col("head").alias("low"), F.col("id").alias("high"))
     links = verified(tried, rows, width, percent).union(copies)
 
     # Texts that share a signature but no group yet may still be linked to others than the leader.
     groups = connected_components(links)
-    placed = (
-        shared.join(groups, "node", "left")
-        .select("signature", "node", "n", F.coalesce("component", "node").alias("component"))
-    )
+    placed = shared.join(groups, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
-    open_entries = placed.join(mixed.select("signature"), "signature").checkpoint()
-    low, high = open_entries.alias("low"), open_entries.alias("high")
+    unsettled = placed.join(mixed.select("signature"), "signature").join(sketches, "node").checkpoint()
+    different = (
+        (F.col("a.signature") == F.col("b.signature")) & (F.col("a.node") < F.col("b.node"))
+        & (F.col("a.component") != F.col("b.component")) & plausible("a", "b", percent)
+    )
     rest = (
-        low.join(high, F.col("low.signature") == F.col("high.signature"))
-        .filter("low.node < high.node and low.component != high.component")
-        .filter(100 * F.least("low.n", "high.n") >= percent * F.greatest("low.n", "high.n"))
-        .select(F.col("low.node").alias("low"), F.col("high.node").alias("high")).distinct()
+        unsettled.alias("a").join(unsettled.alias("b"), different)
+        .select(F.col("a.node").alias("low"), F.col("b.node").alias("high")).distinct()
         .join(tried, ["low", "high"], "left_anti").checkpoint()
     )
     groups = connected_components(links.union(verified(rest, rows, width, percent)))
