@@ -29,11 +29,11 @@ from quotespark.llm.training import State, shards, work_on_shards
 from quotespark.session import shared_dir
 
 END = b""  # the token after the last word; also what stands before the first
-CLASSES = 128
-OWN_CLASS = 96  # the end and the most frequent words
+CLASSES = 64
+OWN_CLASS = 40  # the end and the most frequent words
 # Words whose counts every task holds; those of all others are joined.
-HELD_WORDS = 1 << 17
-HASH_ROWS = 1 << 13
+HELD_WORDS = 1 << 16
+HASH_ROWS = 1 << 12
 ROUNDS = 12
 SMOOTHING = 1.0
 # Distinct words a task counts before it passes them on.
@@ -108,7 +108,7 @@ def feature_rows(history: np.ndarray) -> np.ndarray:
     """Hashed rows of the weight table that are active after each history: none, word before, skip, both."""
     two_back, before = np.divmod(history.astype(np.uint64), np.uint64(CLASSES))
     keys = np.stack([np.zeros_like(before), 1 + before, 1 + CLASSES + two_back, 1 + 2 * CLASSES + history.astype(np.uint64)])
-    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 13)).astype(np.int64)
+    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 12)).astype(np.int64)
 
 
 def log_chances(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
