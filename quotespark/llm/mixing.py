@@ -55,7 +55,7 @@ def fit_budget(sizes: np.ndarray, counts: np.ndarray, budget: int, reserve: int
     total = int((sizes * counts).sum())
     if budget >= total:
         return counts.copy()
-    taken = np.array([int(n) * budget // total for n in counts], dtype=np.int64)
+    taken = np.array([int(n) * max(0, budget - reserve) // total for n in counts], dtype=np.int64)
     gap = budget - int((sizes * taken).sum())
     for i in np.argsort(-sizes):
         more = min(int(counts[i] - taken[i]), max(0, gap - reserve) // int(sizes[i]))
