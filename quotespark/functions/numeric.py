@@ -6,7 +6,7 @@ change to two places gives the same answer as on paper:
 * ``exact_decimal`` turns a double into its value at 15 significant digits
   (halves away from zero), then at 18 decimal places. NaN and infinities are
   not prices and become NULL.
-* ``percent_sql`` divides two such decimals and rounds the percentage with
+* ``with_percent`` divides two such decimals and rounds the percentage with
   integer arithmetic, so no intermediate rounding can flip a half.
 
 Both stay JVM-side expressions inside whole-stage codegen.
@@ -56,7 +56,9 @@ def exact_decimal(c: str | Column, dtype: DecimalType = PRICE) -> Column:
     give NULL.
     """
     c = _col(c)
-    magnitude = F.floor(F.log10(F.abs(c)))
+    # log10 rounds up just below a power of ten; comparing with that power settles the exponent.
+    rough = F.floor(F.log10(F.abs(c)))
+    magnitude = F.when(F.abs(c) < F.pow(F.lit(10.0), rough), rough - 1).otherwise(rough)
     places = (F.lit(14) - magnitude).cast("int")  # decimal places of the 15th digit
     scaled = c * F.pow(F.lit(2.0), places + 1)  # exact: a power-of-two scaling
     short_exact = (c == 0) | (places < 0) | (scaled == F.floor(scaled))
@@ -66,37 +68,8 @@ def exact_decimal(c: str | Column, dtype: DecimalType = PRICE) -> Column:
     return F.when(finite(c), text.cast(dtype))
 
 
-def percent_sql(numerator: str, denominator: str, on_zero: str = "error") -> str:
-    """SQL for ``round(numerator / denominator * 100, 2)``, exact, halves away from zero.
-
-    Both arguments are SQL expressions of decimals with at most 18 places and
-    at most 11 integer digits. They are scaled to whole units of 1e-18, and the
-    rounded hundredths of a percent come from one integer division:
-    ``(20000·|n| + |d|) div (2·|d|)``. A zero denominator raises unless
-    ``on_zero`` is ``"null"``. NULL in either argument gives NULL.
-    """
-    n = f"CAST(({numerator}) * {_SCALE_UNITS} AS DECIMAL(38,0))"
-    d = f"CAST(({denominator}) * {_SCALE_UNITS} AS DECIMAL(38,0))"
-    rounded = (
-        f"CAST(CAST(sign({n}) * sign({d}) AS BIGINT)"
-        f" * ((20000 * abs({n}) + abs({d})) div (2 * abs({d}))) * 0.01 AS DECIMAL(20,2))"
-    )
-    if on_zero == "null":
-        zero = "NULL"
-    elif on_zero == "error":
-        zero = "raise_error('division by zero: a price ratio has a zero denominator')"
-    else:
-        raise ValueError(f"on_zero must be 'error' or 'null', not {on_zero!r}")
-    return f"CASE WHEN ({denominator}) = 0 THEN {zero} ELSE {rounded} END"
-
-
-def percent(numerator: str, denominator: str, on_zero: str = "error") -> Column:
-    """Column form of :func:`percent_sql`."""
-    return F.expr(percent_sql(numerator, denominator, on_zero))
-
-
 def with_percent(df: DataFrame, out: str, numerator: str, denominator: str, on_zero: str = "error") -> DataFrame:
-    """Add ``out`` = :func:`percent_sql` of two SQL expressions, each evaluated once per row.
+    """Add ``out``, the exact percentage of two SQL expressions, each evaluated once per row.
 
     The operands are scaled to whole units in their own columns first. The
     rounding refers to each several times, and the optimizer does not inline

@@ -17,6 +17,10 @@ from pyspark.sql.types import DoubleType, MapType, StringType, StructField, Stru
 # A body as a map from coin id to the raw JSON text of its entry.
 BODY_MAP = MapType(StringType(), StringType())
 
+# A body between brackets: one object of objects, and nothing after it.
+STRICT_BODY = "array<map<string,map<string,string>>>"
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # The measures of one entry, under the provider's field names.
 ENTRY = StructType(
     [
@@ -28,13 +32,15 @@ ENTRY = StructType(
 
 
 def body_entries(body: str | Column) -> Column:
-    """The body as map<coin id, entry JSON text>; NULL when the body is not a JSON object.
+    """The body as map<coin id, entry JSON text>; NULL unless the body is one complete JSON object of objects.
 
     The parser keeps every entry of a repeated coin; rebuilding the map from
     its entries applies the ``LAST_WIN`` policy, so the later entry remains.
     """
     body = F.col(body) if isinstance(body, str) else body
-    return F.map_from_entries(F.map_entries(F.from_json(body, BODY_MAP, {"mode": "PERMISSIVE"})))
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), STRICT_BODY, STRICT)
+    objects = (F.size(whole) == 1) & F.forall(F.map_values(F.get(whole, F.lit(0))), lambda v: v.isNotNull())
+    return F.when(objects, F.map_from_entries(F.map_entries(F.from_json(body, BODY_MAP, STRICT))))
 
 
 def entries_are_objects(entries: str | Column) -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotespark.operators import marts, quality, staging
 from quotespark.plans import ingest as ingest_plans
-from quotespark.session import configure, local_session, run_dir
+from quotespark.session import configure, run_dir
 from quotespark.sources.quote_tables import bar_table, snapshot_table
 
 MODELS = ("stg_stock_prices", "stg_crypto_prices", "int_asset_prices", "mart_daily_performance", "mart_volatility")
@@ -61,7 +61,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables", help="folder holding the landed and stored quote tables as <name>.parquet")
     parser.add_argument("out", help="folder for the refreshed tables and quarantine")
     args = parser.parse_args(argv)
-    spark = SparkSession.getActiveSession() or local_session("quote-refresh")
+    spark = configure(SparkSession.builder.appName("quote-refresh").getOrCreate())
     report, results = run_refresh(spark, args.tables, args.out)
     for r in results:
         print(f"{r.feed}: read {r.rows_read}, rejected {r.rows_rejected}, keys written {r.keys_written}")

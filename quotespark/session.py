@@ -31,6 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     """
     path = spark.conf.get(CHECKPOINT_DIR_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local") or spark.sparkContext.master.startswith("local-cluster"):
+            raise ValueError(f"Set {CHECKPOINT_DIR_CONF} to a folder that all executors share.")
         path = tempfile.mkdtemp(prefix="quotespark-")
         spark.conf.set(CHECKPOINT_DIR_CONF, path)
     if not spark.sparkContext.getCheckpointDir():

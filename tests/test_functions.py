@@ -160,3 +160,18 @@ def test_snapshot_bodies(spark):
         if ok:
             got = {r["k"]: tuple(r["x"]) for r in rows if r["i"] == i}
             assert got == entries, (bodies[i], got)
+
+
+def test_prices_just_below_a_power_of_ten_keep_their_digits(spark):
+    values = [9999999.99999999, 99.9999999999999, 0.00999999999999999, 1000.0]
+    got = spark.createDataFrame([(v,) for v in values], "x double").select(exact_decimal("x").alias("d")).collect()
+    assert [float(r["d"]) for r in got] == [9999999.99999999, 99.9999999999999, 0.00999999999999999, 1000.0]
+
+
+def test_only_one_whole_object_of_objects_is_a_body(spark):
+    # Bodies made up for the test: text values, trailing text, two objects, single quotes, then two good ones.
+    from quotespark.functions.payload import body_entries
+
+    bodies = ['{"a":"{\\"usd\\":1}"}', '{"a":{"usd":1}} trailing', '{"a":{}}{"b":{}}', "{'a':{'usd':1}}", '{"a":{"usd":1}}', "{}"]
+    got = spark.createDataFrame([(b,) for b in bodies], "body string").select(body_entries("body").isNotNull().alias("ok")).collect()
+    assert [r["ok"] for r in got] == [False] * 4 + [True] * 2
