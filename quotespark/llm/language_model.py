@@ -31,7 +31,7 @@ from quotespark.session import shared_dir
 END = b""  # the token after the last word; also what stands before the first
 CLASSES = 64
 OWN_CLASS = 40  # the end and the most frequent words
-# Words whose counts every task holds; those of all others are joined.
+# Words whose counts every task holds, at most; those of all others are joined.
 HELD_WORDS = 1 << 16
 HASH_ROWS = 1 << 12
 ROUNDS = 12
@@ -76,6 +76,20 @@ def word_counts(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
+    """The most frequent words with their counts, at most ``HELD_WORDS``; words of about equal count stay or go together."""
+    level = F.floor(F.log2("n") * 8)
+    least, total = None, 0
+    for r in sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True):
+        total += r["count"]
+        if total > HELD_WORDS:
+            break
+        least = r["level"]
+    if least is None:
+        return []
+    return sorted(((bytes(r["word"]), r["n"]) for r in counts.filter(level >= least).collect()), key=lambda w: (-w[1], w[0]))
+
+
 def class_sizes(counts: DataFrame, own: dict[bytes, int]) -> np.ndarray:
     """Per class, its tokens plus its distinct words."""
 
@@ -141,7 +155,7 @@ def fit(train: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dic
     rows = with_bytes(train, id_col, text_col)
     counts = word_counts(rows).checkpoint()
     totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("v")).first()
-    held = [(bytes(r["word"]), r["n"]) for r in counts.orderBy(F.desc("n"), "word").limit(HELD_WORDS).collect()]
+    held = frequent_words(counts)
     own = {END: 0} | {w: i + 1 for i, w in enumerate([w for w, _ in held if w != END][: OWN_CLASS - 1])}
     classes = np.array([own[w] if w in own else spelled_class(w) for w, _ in held], np.int64)
     model = {
