@@ -102,10 +102,18 @@ def mart_volatility(stg: DataFrame, min_rows: int = 2, on_zero: str = "error") -
 
 
 def volatility_ranking(volatility: DataFrame) -> DataFrame:
-    """Rank = 1 + the number of tickers with a strictly greater index."""
-    w = Window.orderBy(F.desc("volatility_index"))
-    return volatility.select(
-        "ticker", "volatility_index", F.rank().over(w).cast("int").alias("rank")
+    """Rank = 1 + the number of tickers with a strictly greater index.
+
+    Tickers are counted per index first, so the one ordered window runs over
+    the distinct (rounded) indexes, not over all tickers.
+    """
+    counts = volatility.groupBy(F.col("volatility_index").alias("index")).agg(F.count(F.lit(1)).alias("n"))
+    greater = Window.orderBy(F.desc("index")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = counts.select("index", (F.coalesce(F.sum("n").over(greater), F.lit(0)) + 1).cast("int").alias("rank"))
+    return (
+        volatility.join(ranks, F.col("volatility_index").eqNullSafe(F.col("index")))
+        .select("ticker", "volatility_index", "rank")
+        .orderBy("rank", "ticker")
     )
 
 
