@@ -3,12 +3,15 @@
 Query functions take a session and the folder holding ``<name>.parquet``
 tables and return lazy DataFrames. The ``load_*`` jobs validate landings,
 quarantine rejects, merge the rest into a partitioned quote table and
-return load counts.
+return load counts. ``python -m quotespark.plans.ingest bars <tables> <out>``
+(or ``snapshots``) runs one of them.
 """
 
 from __future__ import annotations
 
+import argparse
 import datetime as dt
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quotespark import schemas
 from quotespark.operators import ingest, loads, universe
+from quotespark.session import configure
 from quotespark.sources import landings as landing_sources
 from quotespark.sources import tables
 from quotespark.sources.quote_tables import QuoteTable, bar_table, new_table_dir, snapshot_table, write_quarantine
@@ -32,6 +36,9 @@ class LoadResult:
     rows_rejected: int
     keys_written: int
 
+    def summary(self) -> str:
+        return f"{self.feed}: read {self.rows_read}, rejected {self.rows_rejected}, keys written {self.keys_written}"
+
 
 def load_bars(
     spark: SparkSession,
@@ -221,3 +228,19 @@ def ingest_ops_dates(landed: DataFrame, assets: DataFrame) -> DataFrame:
     """The UTC dates whose partitions a load of ``landed`` rewrites."""
     accepted = ingest.accepted_bars(ingest.with_bar_reason(landed, assets))
     return accepted.select(F.to_date("datetime").alias("date")).distinct()
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description="Load one feed's landings into its table.")
+    parser.add_argument("feed", choices=["bars", "snapshots"])
+    parser.add_argument("tables", help="folder holding the landed and stored quote tables as <name>.parquet")
+    parser.add_argument("out", help="folder for the feed's table and quarantine, the same as for the hourly refresh")
+    args = parser.parse_args(argv)
+    spark = configure(SparkSession.builder.appName(f"quote-ingest-{args.feed}").getOrCreate())
+    run = run_bar_ingest if args.feed == "bars" else run_snapshot_ingest
+    print(run(spark, args.tables, f"{args.out}/{args.feed}", f"{args.out}/quarantine/{args.feed}").summary())
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

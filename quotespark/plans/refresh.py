@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotespark.operators import marts, quality, staging
 from quotespark.plans import ingest as ingest_plans
+from quotespark.plans.quality import print_report
 from quotespark.session import configure, run_dir
 from quotespark.sources.quote_tables import bar_table, snapshot_table
 
@@ -64,11 +65,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = configure(SparkSession.builder.appName("quote-refresh").getOrCreate())
     report, results = run_refresh(spark, args.tables, args.out)
     for r in results:
-        print(f"{r.feed}: read {r.rows_read}, rejected {r.rows_rejected}, keys written {r.keys_written}")
-    rows = report.collect()
-    for r in rows:
-        print(f"{r['check']}: {r['failures']} failures")
-    return 0 if all(r["passed"] for r in rows) else 1
+        print(r.summary())
+    return print_report(report)
 
 
 if __name__ == "__main__":

@@ -34,9 +34,13 @@ def test_fetch_bars_lands_parseable_rows(spark):
          ("EMPTY", "bars", 2, "us_equity", "USD"), ("coin", "snapshots", 0, "coin", "USD")],
         "asset_id string, feed string, position bigint, market string, currency string",
     )
-    folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "bars")
-    providers.land(providers.fetch_bars(universe, fake_bars, tasks=2), folder)
+    out = tempfile.mkdtemp(prefix="landing-")
+    folder, failures = os.path.join(out, "bars"), os.path.join(out, "failures")
+    providers.land_bars(providers.fetch_bars(universe, fake_bars, tasks=2), folder, failures)
     landed = read_bar_batches(spark, folder)
+    assert {r["ticker"]: r["error"] for r in spark.read.parquet(failures).collect()} == {
+        "BAD": "provider error", "EMPTY": "no bars",
+    }
     assert landed.count() == 3
     reasoned = ingest.with_bar_reason(landed, universe)
     assert reasoned.filter("reason is not null").count() == 0
@@ -59,7 +63,22 @@ def test_fetch_snapshots_lands_every_response(spark):
             return 429, '{"status":{"error_code":429}}', None
         return 200, json.dumps({n: {"usd": 1.0} for n in names}), None
 
-    responses = providers.fetch_snapshots(batches, fake, pause_seconds=0)
+    folder = os.path.join(tempfile.mkdtemp(prefix="landing-"), "responses")
+    providers.land_responses(providers.fetch_snapshots(batches, fake, pause_seconds=0), folder)
+    responses = spark.read.parquet(folder)
     assert responses.count() == 3
     flat = ingest.flatten_entries(ingest.with_snapshot_reason(responses))
     assert flat.count() == 35
+
+
+def test_every_landed_row_has_its_own_growing_seq(spark):
+    universe = spark.createDataFrame([(f"T{i}", "bars") for i in range(40)], "asset_id string, feed string")
+    out = tempfile.mkdtemp(prefix="landing-")
+    folder, failures = os.path.join(out, "bars"), os.path.join(out, "failures")
+    last = 0
+    for run in (1, 2):
+        providers.land_bars(providers.fetch_bars(universe, fake_bars), folder, failures)
+        landed = read_bar_batches(spark, folder)
+        assert landed.count() == landed.select("seq").distinct().count() == 120 * run
+        assert landed.filter(landed.seq > last).count() == 120
+        last = landed.agg({"seq": "max"}).first()[0]
