@@ -3,13 +3,16 @@
 Words fall into classes: each of the most frequent words is one, all others
 share classes by their spelling. The chance of a word is the chance of its
 class after the two words before, times its chance within the class. The
-first is a softmax over hashed n-gram and skip features; the second, which has
-no features but the word itself, has the smoothed share of the word as its
-maximum-entropy solution.
-
-The gradient depends on the corpus only through counts of (class two back,
-class before, class), so those are counted over every training token and the
-gradient steps run, distributed, on the counts.
+first is a softmax over hashed n-gram and skip features of the classes. The
+second is a softmax over the word itself, the word with the one before, and the
+word with both before, each hashed; with a Dirichlet prior centred on the
+shorter history its weights have a closed form, the smoothed counts.
+
+The gradient of the first depends on the corpus only through counts of (class
+two back, class before, class), so those are counted over every training token
+and the gradient steps run, distributed, on the counts. The features of the
+second grow with the corpus: they are counted over every training token in
+buckets by history, where the tokens to score meet them.
 """
 
 from __future__ import annotations
@@ -21,23 +24,33 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotespark.llm.repeated_passages import PRIME, deal, pack, unpack
 from quotespark.llm.text import slices, with_bytes
-from quotespark.llm.training import State, shards, work_on_shards
+from quotespark.llm.training import SHARDS, shards
 from quotespark.session import shared_dir
 
 END = b""  # the token after the last word; also what stands before the first
-CLASSES = 64
-OWN_CLASS = 40  # the end and the most frequent words
+CLASSES = 128
+OWN_CLASS = 96  # the end and the most frequent words
 # Words whose counts every task holds, at most; those of all others are joined.
-HELD_WORDS = 1 << 16
-HASH_ROWS = 1 << 12
+HELD_WORDS = 1 << 17
+HASH_ROWS = 1 << 13
 ROUNDS = 12
 SMOOTHING = 1.0
 # Distinct words a task counts before it passes them on.
 MAX_COUNTED = 400_000
+# How many tokens' worth of evidence the shorter history is, against the counts after the longer one.
+PRIOR = 30.0
+WORD_BITS = np.uint64(28)  # of a feature's hash; the bits above are those of the word before and the class
+BUCKET_BYTES = 24 << 20  # text whose tokens one bucket gets, about
+HELD_FEATURES = 1_500_000  # what a task gathers before it deals it out
+
+COUNTED = {"near": np.dtype(np.uint64), "far": np.dtype(np.uint32), "n": np.dtype(np.int32)}
+ASKED = {"near": np.dtype(np.uint64), "far": np.dtype(np.uint32), "doc": np.dtype(np.int32), "place": np.dtype(np.int32)}
 
 
 def spelled_class(word: bytes) -> int:
@@ -87,7 +100,8 @@ def frequent_words(counts: DataFrame) -> list[tuple[bytes, int]]:
         least = r["level"]
     if least is None:
         return []
-    return sorted(((bytes(r["word"]), r["n"]) for r in counts.filter(level >= least).collect()), key=lambda w: (-w[1], w[0]))
+    found = counts.filter(level >= least).toArrow()
+    return sorted(zip(found.column("word").to_pylist(), found.column("n").to_pylist()), key=lambda w: (-w[1], w[0]))
 
 
 def class_sizes(counts: DataFrame, own: dict[bytes, int]) -> np.ndarray:
@@ -107,22 +121,75 @@ def class_sizes(counts: DataFrame, own: dict[bytes, int]) -> np.ndarray:
     return sizes
 
 
-def histories(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """For each token, the classes of the two tokens before it as one number; before a text stand ends."""
-    before, two_back = np.zeros_like(classes), np.zeros_like(classes)
-    before[1:], two_back[2:] = classes[:-1], classes[:-2]
+def preceding(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each token, the values of the token before and of the one two back; before a text stand ends, whose value is 0."""
+    before, two_back = np.zeros_like(values), np.zeros_like(values)
+    before[1:], two_back[2:] = values[:-1], values[:-2]
     starts = np.cumsum(lengths) - lengths
     before[starts] = two_back[starts] = 0
     second = starts[lengths > 1] + 1
     two_back[second] = 0
+    return before, two_back
+
+
+def histories(classes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """For each token, the classes of the two tokens before it as one number."""
+    before, two_back = preceding(classes, lengths)
     return two_back * CLASSES + before
 
 
+def mixed(*parts: np.ndarray) -> np.ndarray:
+    """One 64-bit hash for each row of several columns."""
+    key = np.zeros(len(parts[0]), np.uint64)
+    for part in parts:
+        key = (key ^ part.astype(np.uint64)) * PRIME
+        key ^= key >> np.uint64(29)
+    return key
+
+
+def word_features(words: list[bytes], lengths: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens that share a class, each with the hash of its class, the word before and itself, and that of the word two back."""
+    # Spark starts all Python workers with the same hash seed.
+    own = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
+    own[np.cumsum(lengths) - 1] = 0
+    at = np.flatnonzero(classes >= OWN_CLASS)
+    before, two_back = (v[at] for v in preceding(own, lengths))
+    near = mixed(before, classes[at]) >> WORD_BITS << WORD_BITS | mixed(own[at]) >> np.uint64(64) - WORD_BITS
+    return at, near, (mixed(two_back) >> np.uint64(40)).astype(np.uint32)
+
+
+def bucket_of(near: np.ndarray, buckets: int) -> np.ndarray:
+    """Features after the same word and of the same class share a bucket."""
+    return ((near >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
+
+
+def totals(keys: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """For each row, the sum of ``n`` over all rows with its key."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[: len(keys)])
+    sums = np.empty(len(keys))
+    sums[order] = np.repeat(np.add.reduceat(n[order], starts), np.diff(np.append(starts, len(keys))))
+    return sums
+
+
+def word_chances(counted: dict[str, np.ndarray], near: np.ndarray, far: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chances within the class as ``a + b * share``, with the share that a word has in its class whatever stands before it."""
+    near, far = np.concatenate([near, counted["near"]]), np.concatenate([far, counted["far"]])
+    asked, history = len(near) - len(counted["n"]), near >> WORD_BITS
+    n = np.concatenate([np.zeros(asked), counted["n"]])
+    a, b = np.zeros(asked), np.ones(asked)
+    for word, all_words in ((near, history), (mixed(near, far), mixed(history, far))):
+        seen, total = totals(word, n)[:asked], totals(all_words, n)[:asked] + PRIOR
+        a, b = (seen + PRIOR * a) / total, PRIOR * b / total
+    return a, b
+
+
 def feature_rows(history: np.ndarray) -> np.ndarray:
     """Hashed rows of the weight table that are active after each history: none, word before, skip, both."""
     two_back, before = np.divmod(history.astype(np.uint64), np.uint64(CLASSES))
     keys = np.stack([np.zeros_like(before), 1 + before, 1 + CLASSES + two_back, 1 + 2 * CLASSES + history.astype(np.uint64)])
-    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 12)).astype(np.int64)
+    return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - 13)).astype(np.int64)
 
 
 def log_chances(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
@@ -132,24 +199,49 @@ def log_chances(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
 
-def gradient(state: State, rows: pa.Table) -> State:
+def gradient(weights: np.ndarray, rows: pa.Table) -> np.ndarray:
     """Observed minus expected, and expected, activity of every weight over one shard's histories."""
     history, row = np.unique(rows.column("history").to_numpy(), return_inverse=True)
     seen = np.zeros((len(history), CLASSES), np.float32)
     np.add.at(seen, (row, rows.column("class").to_numpy()), rows.column("n").to_numpy())
-    expected = np.exp(log_chances(state["weights"], history)) * seen.sum(1, keepdims=True)
-    sums = {"slope": np.zeros((HASH_ROWS, CLASSES), np.float32), "expected": np.zeros((HASH_ROWS, CLASSES), np.float32)}
+    expected = np.exp(log_chances(weights, history)) * seen.sum(1, keepdims=True)
+    sums = np.zeros((HASH_ROWS, 2, CLASSES), np.float32)
     for active in feature_rows(history):
-        np.add.at(sums["slope"], active, seen - expected)
-        np.add.at(sums["expected"], active, expected)
+        np.add.at(sums[:, 0], active, seen - expected)
+        np.add.at(sums[:, 1], active, expected)
     return sums
 
 
+def steps(events: DataFrame, weights: np.ndarray) -> np.ndarray:
+    """The next change of every weight. Executors add up the shards' gradients, each a part of the rows, so the driver holds one table."""
+    shared = events.sparkSession.sparkContext.broadcast(weights)
+
+    def slope(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = [b for b in batches if b.num_rows]
+        if held:
+            sums = gradient(shared.value, pa.Table.from_batches(held))
+            yield pa.record_batch([pa.array(np.arange(SHARDS, dtype=np.int32)), pa.array([p.tobytes() for p in np.array_split(sums, SHARDS)], pa.binary())], ["part", "sums"])
+
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, sums in zip(batch.column("part").to_pylist(), batch.column("sums").to_pylist()):
+                parts[part] = parts.get(part, 0) + np.frombuffer(sums, np.float32).reshape(-1, 2, CLASSES)
+        # Four weights are active at a time; each takes a part of the step its own curvature allows.
+        done = [(np.clip(p[:, 0] / (p[:, 1] + SMOOTHING), -2, 4) / 4).astype(np.float32).tobytes() for p in parts.values()]
+        yield pa.record_batch([pa.array(list(parts), pa.int32()), pa.array(done, pa.binary())], ["part", "step"])
+
+    summed = events.mapInArrow(slope, "part int, sums binary").repartitionById(SHARDS, F.col("part")).mapInArrow(step, "part int, step binary")
+    found = sorted((r["part"], r["step"]) for r in summed.collect())
+    return np.frombuffer(b"".join(step for _, step in found), np.float32).reshape(-1, CLASSES) if found else np.zeros_like(weights)
+
+
 def fit(train: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict:
     """Learn a model from every whole text of ``train``; NULL texts count as empty.
 
     The model holds ``counts`` (a table of all distinct tokens, kept in the
-    shared folder), the totals and parameters of a fixed size.
+    shared folder), ``rows`` (the texts, whose word features are counted when
+    texts are scored), the totals and parameters of a fixed size.
     """
     shared_dir(train.sparkSession)
     rows = with_bytes(train, id_col, text_col)
@@ -159,7 +251,7 @@ def fit(train: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dic
     own = {END: 0} | {w: i + 1 for i, w in enumerate([w for w, _ in held if w != END][: OWN_CLASS - 1])}
     classes = np.array([own[w] if w in own else spelled_class(w) for w, _ in held], np.int64)
     model = {
-        "counts": counts, "tokens": totals["n"] or 0, "types": totals["v"], "sizes": class_sizes(counts, own),
+        "counts": counts, "rows": rows, "tokens": totals["n"] or 0, "types": totals["v"], "sizes": class_sizes(counts, own),
         "places": {w: i for i, (w, _) in enumerate(held)}, "classes": classes,
         "seen": np.array([n for _, n in held], np.int64), "weights": np.zeros((HASH_ROWS, CLASSES), np.float32),
     }
@@ -177,12 +269,7 @@ def fit(train: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dic
     events = rows.mapInArrow(run, "history long, class long, n long").groupBy("history", "class").agg(F.sum("n").alias("n"))
     events = shards(events, "history")
     for _ in range(ROUNDS):
-        parts = [s for s, _ in work_on_shards(events, {"weights": model["weights"]}, gradient)]
-        if not parts:
-            break
-        slope, expected = (sum(p[k] for p in parts) for k in ("slope", "expected"))
-        # Four weights are active at a time; each takes a part of the step its own curvature allows.
-        model["weights"] += np.clip(slope / (expected + SMOOTHING), -2, 4) / 4
+        model["weights"] = model["weights"] + steps(events, model["weights"])
     return model
 
 
@@ -195,53 +282,118 @@ def locate(bodies: list[bytes], places: Held, classes: np.ndarray) -> tuple[list
     return words, lengths, {"place": place, "class": kind}
 
 
+def counted_features(rows: DataFrame, places: Broadcast, buckets: int) -> DataFrame:
+    """How often each word feature occurs in the ``body`` of all rows, added up within a task: ``bucket``, ``packed``."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        known = Held(places.value["places"])
+        for part in slices(batches):
+            words, lengths, found = locate(part.column("body").to_pylist(), known, places.value["classes"])
+            held.append(word_features(words, lengths, found["class"])[1:])
+            if sum(len(near) for near, _ in held) > HELD_FEATURES:
+                yield added_up(held)
+                held = []
+        if held:
+            yield added_up(held)
+
+    def added_up(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        near, far = (np.concatenate(c) for c in zip(*held))
+        order = np.lexsort((far, near))
+        near, far = near[order], far[order]
+        starts = np.flatnonzero(np.concatenate([[True], (near[1:] != near[:-1]) | (far[1:] != far[:-1])])[: len(near)])
+        n = np.diff(np.append(starts, len(near))).astype(np.int32)
+        return deal({"near": near[starts], "far": far[starts], "n": n}, bucket_of(near[starts], buckets))
+
+    return rows.mapInArrow(run, "bucket int, packed binary")
+
+
 def score(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score every whole text; one row per distinct id (rows that repeat an id are added up).
 
     Returns ``id_col``, ``n_tokens`` (words and one end), ``n_known`` (tokens seen in
     training), ``base_score`` (log10 probability by add-one word frequencies) and
     ``score`` (log10 probability by the model). NULL and empty texts are an end
-    alone. Counts of rare words are joined, not broadcast.
+    alone. Word features and the counts of rare words are joined, not broadcast.
     """
-    shared = docs.sparkSession.sparkContext.broadcast({k: v for k, v in model.items() if k != "counts"})
+    shared = docs.sparkSession.sparkContext.broadcast({k: v for k, v in model.items() if k not in ("counts", "rows")})
     base = float(np.log10(model["tokens"] + model["types"] + 1))
+    rows = with_bytes(docs, id_col, text_col)
+    kind = rows.schema["id"].dataType.simpleString()
+    size = lambda texts: texts.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    buckets = 1 + max(size(rows), size(model["rows"])) // BUCKET_BYTES
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         places = Held(m["places"])
         chances = (log_chances(m["weights"], np.arange(CLASSES**2)) / np.log(10)).ravel()
-        # Within a class of its own a word is certain; elsewhere its share has its count, one added, on top.
-        share = np.where(np.arange(CLASSES) < OWN_CLASS, 0, -np.log10(m["sizes"] + 1))
         log_seen = np.log10(m["seen"] + 1)
         for part in slices(batches):
-            ids = part.column("id")
             words, lengths, found = locate(part.column("body").to_pylist(), places, m["classes"])
             doc = np.repeat(np.arange(len(lengths)), lengths)
             held = found["place"] >= 0
             logs = np.zeros(len(words))
             logs[held] = log_seen[found["place"][held]]
-            scores = chances[histories(found["class"], lengths) * CLASSES + found["class"]] + share[found["class"]]
-            scores += np.where(found["class"] < OWN_CLASS, 0, logs)
-            rare = np.flatnonzero(~held)
+            scores = chances[histories(found["class"], lengths) * CLASSES + found["class"]]
+            sums = np.stack([lengths, *(np.bincount(doc, v, len(lengths)) for v in (held, logs, scores))])
+            at, near, far = word_features(words, lengths, found["class"])
+            bucket = bucket_of(near, buckets)
+            order = np.argsort(bucket, kind="stable")
+            for b, rows in enumerate(np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))):
+                # What needs no word features goes to one of the buckets.
+                whole = b == len(words) % buckets
+                if not whole and not len(rows):
+                    continue
+                asked = {"near": near[rows], "far": far[rows], "doc": doc[at[rows]].astype(np.int32), "place": found["place"][at[rows]].astype(np.int32)}
+                rare = [words[i] for i in at[rows][~held[at[rows]]]]
+                ids = pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), part.column("id"))
+                yield pa.record_batch(
+                    [pa.array([b], pa.int32()), pa.array([pack(asked) if len(rows) else b""], pa.binary()), ids, pa.array([rare], pa.list_(pa.binary())), pa.array([sums.tobytes() if whole else b""], pa.binary())],
+                    ["bucket", "packed", "ids", "rare", "sums"],
+                )
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        m = shared.value
+        dealt = [b.slice(i, 1) for b in batches for i in range(b.num_rows)]
+        questions = [b for b in dealt if b.column("ids").null_count == 0]
+        counted = unpack([b.column("packed")[0].as_py() for b in dealt if b.column("ids").null_count], COUNTED)
+        asked = [unpack([v] if (v := b.column("packed")[0].as_py()) else [], ASKED) for b in questions]
+        if not asked:
+            return
+        a, b = word_chances(counted, *(np.concatenate([q[k] for q in asked]) for k in ("near", "far")))
+        ends = np.cumsum([len(q["doc"]) for q in asked])[:-1]
+        for question, q, a, b in zip(questions, asked, np.split(a, ends), np.split(b, ends)):
+            ids, sums = question.column("ids").flatten(), np.frombuffer(question.column("sums")[0].as_py())
+            sums = sums.reshape(4, -1) if len(sums) else np.zeros((4, len(ids)))
+            held = q["place"] >= 0
+            place = q["place"][held]
+            logs = np.log10(a[held] + b[held] * (m["seen"][place] + 1) / (m["sizes"][m["classes"][place]] + 1))
+            scores = sums[3] + np.bincount(q["doc"][held], logs, len(ids))
             # A row for each text, under a key that no word equals, and one for each rare word.
-            keys = [b" %d" % i for i in range(len(lengths))] + [words[i] for i in rare]
-            rest = np.zeros(len(rare))
+            texts = np.flatnonzero((scores != 0) | (sums[0] > 0))
+            keys = [b" %d" % i for i in texts] + question.column("rare")[0].as_py()
+            a, b, of_class = a[~held], b[~held], m["sizes"][-1 - q["place"][~held]] + 1
+            rest = np.zeros(len(a))
             column = lambda of_text, of_word: pa.array(np.concatenate([of_text, of_word]))
             yield pa.record_batch([
-                ids.take(pa.array(np.concatenate([np.arange(len(lengths)), doc[rare]]))), pa.array(keys, pa.binary()),
-                column(lengths, rest.astype(np.int64)), column(np.bincount(doc, held, len(lengths)).astype(np.int64), rest.astype(np.int64)),
-                column(np.bincount(doc, logs, len(lengths)), rest), column(np.bincount(doc, scores, len(lengths)), rest),
-            ], ["id", "word", "n_tokens", "n_known", "logs", "scores"])
-
-    rows = with_bytes(docs, id_col, text_col)
-    kind = rows.schema["id"].dataType.simpleString()
-    parts = rows.mapInArrow(run, f"id {kind}, word binary, n_tokens long, n_known long, logs double, scores double")
-    log_count: Column = F.coalesce(F.log10(F.col("n") + 1), F.lit(0.0))
+                ids.take(column(texts, q["doc"][~held])), pa.array(keys, pa.binary()),
+                column(sums[0][texts], rest).cast(pa.int64()), column(sums[1][texts], rest).cast(pa.int64()),
+                column(sums[2][texts], rest), column(scores[texts], np.log10(b / of_class)), column(np.zeros(len(texts)), a * of_class / b),
+            ], ["id", "word", "n_tokens", "n_known", "logs", "scores", "after"])
+
+    dealt = (
+        rows.mapInArrow(ask, f"bucket int, packed binary, ids array<{kind}>, rare array<binary>, sums binary")
+        .unionByName(counted_features(model["rows"], shared, buckets), allowMissingColumns=True)
+        .repartitionById(buckets, F.col("bucket"))
+    )
+    parts = dealt.mapInArrow(answer, f"id {kind}, word binary, n_tokens long, n_known long, logs double, scores double, after double")
+    count: Column = F.coalesce("n", F.lit(0)) + 1
     return (
         parts.join(model["counts"], "word", "left").groupBy("id")
         .agg(
             F.sum("n_tokens").alias("n_tokens"), F.sum(F.col("n_known") + F.col("n").isNotNull().cast("long")).alias("n_known"),
-            F.sum(F.col("logs") + log_count).alias("logs"), F.sum(F.col("scores") + log_count).alias("score"),
+            # A rare word counts for as much more as it was seen after the words before it.
+            F.sum(F.col("logs") + F.log10(count)).alias("logs"), F.sum(F.col("scores") + F.log10(count + F.col("after"))).alias("score"),
         )
         .select(F.col("id").alias(id_col), "n_tokens", "n_known", (F.col("logs") - F.col("n_tokens") * base).alias("base_score"), "score")
     )

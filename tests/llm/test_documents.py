@@ -128,6 +128,28 @@ def test_language_model_base_is_exact_and_scores_are_probabilities(docs):
         assert got[i]["score"] <= 0
 
 
+def test_language_model_learns_which_words_follow_each_other(spark):
+    # Made-up words that start and end alike, so all but the most frequent share a class; each follows one other.
+    words = [f"qa{i:03d}z" for i in range(400)]
+    texts = [" ".join(words[(start + j) % 400] for j in range(60)) for start in range(0, 400, 2)]
+    in_order = texts[0].split()[2:]
+    shuffled = np.random.default_rng(1).permutation(in_order)
+    model = language_model.fit(spark.createDataFrame(list(enumerate(texts))[1:], "doc_id long, text string"))
+    fresh = spark.createDataFrame([(1, " ".join(in_order)), (2, " ".join(shuffled))], "doc_id long, text string")
+    got = by_id(language_model.score(fresh, model))
+    assert math.isclose(got[1]["base_score"], got[2]["base_score"]) and got[1]["score"] > got[2]["score"] + 10
+
+
+def test_word_chances_add_up_to_one():
+    random = np.random.default_rng(2)
+    words, shares = np.arange(6, dtype=np.uint64), np.full(6, 1 / 6)
+    seen = {"near": (random.integers(0, 3, 500).astype(np.uint64) << language_model.WORD_BITS) + random.choice(words, 500), "far": random.integers(0, 4, 500).astype(np.uint32), "n": np.ones(500, np.int32)}
+    for before in range(4):
+        for two_back in range(5):
+            a, b = language_model.word_chances(seen, (np.uint64(before) << language_model.WORD_BITS) + words, np.full(6, two_back, np.uint32))
+            assert math.isclose((a + b * shares).sum(), 1)
+
+
 def test_languages_are_told_apart(spark, docs):
     rows = [(i, ("the cat and the dog " if i % 2 else "der Hund und die Katze ") * (1 + i % 5), "en" if i % 2 else "de") for i in range(60)]
     model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
