@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 from quotespark.llm import bpe, mixing, near_duplicates, quality, queries, repeated_passages
 from quotespark.session import run_dir
 
+# Bytes from which on a repeated passage is cut; ordinary sentences that two documents share by chance are shorter.
+PASSAGE_BYTES = 100
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier, learned from the rated ones, holds for toxic or of low quality."""
@@ -28,7 +31,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that stand in an earlier document. Characters cut in half go; so do documents of which nothing is left."""
-    cleaned = repeated_passages.remove_repeated_passages(docs).filter("n_removed = 0 or n_removed < n_bytes")
+    cleaned = repeated_passages.remove_repeated_passages(docs, length=PASSAGE_BYTES).filter("n_removed = 0 or n_removed < n_bytes")
     text = F.when(F.col("n_removed") == 0, F.col("kept").cast("string")).otherwise(
         F.translate(F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
     cleaned = cleaned.select("doc_id", text.alias("text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

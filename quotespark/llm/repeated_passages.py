@@ -22,10 +22,7 @@ from pyspark.sql import functions as F
 from quotespark.llm.text import slices, with_bytes
 from quotespark.session import shared_dir
 
-LENGTH = 50  # bytes a passage must have in common
 LEAD = 16  # leading bytes by which suffixes are sorted
-REACH = LENGTH - LEAD + 1  # positions in a passage where its anchor can lie
-AROUND = LENGTH + REACH - 1  # bytes that all passages around an anchor span
 BUCKET_ANCHORS = 150_000
 SAMPLE_BYTES = 16 << 20  # text from which the splitters are drawn, about
 HELD_ANCHORS = 1_500_000  # what a task gathers before it deals it out
@@ -57,7 +54,20 @@ def unpack(packed: list[bytes], kinds: dict[str, np.dtype]) -> Columns:
 
 
 SUFFIX = {"first": np.dtype(np.uint64), "second": np.dtype(np.uint64), "doc": np.dtype(np.int64), "at": np.dtype(np.int32)}
-PASSAGES = {"text": np.dtype(f"V{AROUND}"), "n": np.dtype(np.uint8), "doc": np.dtype(np.int64), "at": np.dtype(np.int32)}
+
+
+def reach(length: int) -> int:
+    """Positions in a passage of ``length`` bytes where its anchor can lie."""
+    return length - LEAD + 1
+
+
+def around(length: int) -> int:
+    """Bytes that all passages around an anchor span."""
+    return length + reach(length) - 1
+
+
+def passages(length: int) -> dict[str, np.dtype]:
+    return {"text": np.dtype(f"V{around(length)}"), "n": np.dtype(np.uint16), "doc": np.dtype(np.int64), "at": np.dtype(np.int32)}
 
 
 def words_at(data: np.ndarray, n: int) -> np.ndarray:
@@ -75,22 +85,22 @@ def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
     return pick(out[:n], out[width - step : width - step + n])
 
 
-def anchors(bodies: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def anchors(bodies: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The joined texts, their ends, the anchors and the anchors' marks.
 
-    A position is an anchor if it has the smallest mark of some ``REACH``
+    A position is an anchor if it has the smallest mark of some ``reach(length)``
     neighbours that belong to one passage of full length within its text.
     """
-    data = np.frombuffer(b"".join(bodies) + bytes(AROUND + REACH), np.uint8)
+    data = np.frombuffer(b"".join(bodies) + bytes(around(length) + reach(length)), np.uint8)
     ends = np.cumsum([len(b) for b in bodies])
     n = int(ends[-1])
-    eight = words_at(data, n + REACH + 8)
+    eight = words_at(data, n + reach(length) + 8)
     key = (eight[:-8] * PRIME ^ eight[8:]) * PRIME
     marks = (key >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
-    least = _slide(marks, REACH, np.minimum)[:n]
+    least = _slide(marks, reach(length), np.minimum)[:n]
     for end, size in zip(ends, map(len, bodies)):
-        least[end - min(size, LENGTH - 1) : end] = 0
-    most = _slide(np.concatenate([np.zeros(REACH - 1, np.uint32), least]), REACH, np.maximum)
+        least[end - min(size, length - 1) : end] = 0
+    most = _slide(np.concatenate([np.zeros(reach(length) - 1, np.uint32), least]), reach(length), np.maximum)
     found = np.flatnonzero(marks[:n] == most)
     return data, ends, found, marks[found]
 
@@ -141,15 +151,15 @@ def deal(columns: Columns, bucket: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def draw_splitters(rows: DataFrame, total: int) -> Columns:
+def draw_splitters(rows: DataFrame, total: int, length: int) -> Columns:
     """Keys that cut all anchors into buckets of about equal size, from a sample of whole texts."""
-    buckets = 1 + int(total * 2 / (REACH + 1) / BUCKET_ANCHORS)
+    buckets = 1 + int(total * 2 / (reach(length) + 1) / BUCKET_ANCHORS)
     if buckets == 1:
         return {"first": np.zeros(0, np.uint64), "second": np.zeros(0, np.uint64)}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            data, _, at, _ = anchors(part.column("body").to_pylist())
+            data, _, at, _ = anchors(part.column("body").to_pylist(), length)
             first, second = suffixes(data, at[::8])
             yield pa.record_batch([pa.array(first.view(np.int64)), pa.array(second.view(np.int64))], ["first", "second"])
 
@@ -162,7 +172,7 @@ def draw_splitters(rows: DataFrame, total: int) -> Columns:
     return {"first": first[chosen], "second": second[chosen]}
 
 
-def shared_anchors(rows: DataFrame, splitters: Columns) -> DataFrame:
+def shared_anchors(rows: DataFrame, splitters: Columns, length: int) -> DataFrame:
     """Anchors whose leading bytes occur in several documents: ``id``, ``anchors`` (positions).
 
     A key that spans buckets is taken as shared, so no bucket needs its neighbour's rows.
@@ -172,7 +182,7 @@ def shared_anchors(rows: DataFrame, splitters: Columns) -> DataFrame:
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[Columns] = []
         for part in slices(batches):
-            data, ends, at, _ = anchors(part.column("body").to_pylist())
+            data, ends, at, _ = anchors(part.column("body").to_pylist(), length)
             first, second = suffixes(data, at)
             row = np.searchsorted(ends, at, "right")
             starts = np.concatenate([[0], ends[:-1]])
@@ -207,44 +217,45 @@ def shared_anchors(rows: DataFrame, splitters: Columns) -> DataFrame:
     return dealt.mapInArrow(compare, "id long, at int").groupBy("id").agg(F.collect_list("at").alias("anchors")).checkpoint()
 
 
-def passages_of(at: np.ndarray, marks: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def passages_of(at: np.ndarray, marks: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """First passage start and number of passages that belong to each anchor: those in which its mark is the leftmost smallest."""
     row = np.searchsorted(ends, at, "right")
-    low = np.maximum(at - REACH + 1, np.concatenate([[0], ends[:-1]])[row])
-    high = np.minimum(at, ends[row] - LENGTH)
-    for apart in range(1, REACH):
-        near = at[apart:] - at[:-apart] < REACH
+    low = np.maximum(at - reach(length) + 1, np.concatenate([[0], ends[:-1]])[row])
+    high = np.minimum(at, ends[row] - length)
+    for apart in range(1, reach(length)):
+        near = at[apart:] - at[:-apart] < reach(length)
         if not near.any():
             break
         left, right = np.flatnonzero(near), np.flatnonzero(near) + apart
         wins = marks[left] <= marks[right]
         low[right[wins]] = np.maximum(low[right[wins]], at[left[wins]] + 1)
-        high[left[~wins]] = np.minimum(high[left[~wins]], at[right[~wins]] - REACH)
+        high[left[~wins]] = np.minimum(high[left[~wins]], at[right[~wins]] - reach(length))
     return low, np.maximum(high - low + 1, 0)
 
 
-def passage_keys(data: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """A hash of the ``LENGTH`` bytes from each position on."""
+def passage_keys(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the ``length`` bytes from each position on."""
     eight, key = words_at(data, len(data) - 7), np.zeros(len(at), np.uint64)
-    for offset in [*range(0, LENGTH - 8, 8), LENGTH - 8]:
+    for offset in [*range(0, length - 8, 8), length - 8]:
         key = (key ^ eight[at + offset]) * PRIME
         key ^= key >> np.uint64(29)
     return key
 
 
-def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns) -> DataFrame:
+def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns, length: int) -> DataFrame:
     """Byte ranges that stand in a document with a smaller id: ``id``, ``spans`` (start and end in one number)."""
+    span, kinds = around(length), passages(length)
     shared = rows.sparkSession.sparkContext.broadcast(splitters)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         listed_only = (b.filter(b.column("anchors").is_valid()) for b in batches)
         held: list[Columns] = []
         for part in slices(listed_only):
-            data, ends, at, marks = anchors(part.column("body").to_pylist())
+            data, ends, at, marks = anchors(part.column("body").to_pylist(), length)
             starts = np.concatenate([[0], ends[:-1]])
             listed = part.column("anchors")
             wanted = listed.flatten().to_numpy() + np.repeat(starts, listed.value_lengths().to_numpy())
-            low, n = passages_of(at, marks, ends)
+            low, n = passages_of(at, marks, ends, length)
             keep = np.isin(at, wanted) & (n > 0)
             at, low, n = at[keep], low[keep], n[keep]
             first, second = suffixes(data, at)
@@ -255,12 +266,12 @@ def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns) -
             row = np.repeat(np.arange(len(at)), each)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
             low, n, bucket, spread = low[row] + nth, np.where(several, 1, n)[row], bucket[row], (last - bucket + 1)[row]
-            bucket = bucket + (passage_keys(data, low) % spread.astype(np.uint64)).astype(np.int64)
-            text = data[low[:, None] + np.arange(AROUND)]
-            text[np.arange(AROUND) >= (n + LENGTH - 1)[:, None]] = 0
+            bucket = bucket + (passage_keys(data, low, length) % spread.astype(np.uint64)).astype(np.int64)
+            text = data[low[:, None] + np.arange(span)]
+            text[np.arange(span) >= (n + length - 1)[:, None]] = 0
             doc = np.searchsorted(ends, low, "right")
             held.append({
-                "text": text, "n": n.astype(np.uint8), "doc": part.column("id").to_numpy()[doc], "at": (low - starts[doc]).astype(np.int32),
+                "text": text, "n": n.astype(np.uint16), "doc": part.column("id").to_numpy()[doc], "at": (low - starts[doc]).astype(np.int32),
                 "first": first[row], "second": second[row], "bucket": bucket,
             })
             if sum(len(h["at"]) for h in held) > HELD_PASSAGES:
@@ -272,16 +283,16 @@ def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns) -
     def sorted_out(held: list[Columns]) -> pa.RecordBatch:
         columns = {k: np.concatenate([h[k] for h in held]) for k in held[0]}
         order = multikey_order(columns["first"], columns["second"])
-        return deal({k: columns[k][order] for k in PASSAGES}, columns["bucket"][order])
+        return deal({k: columns[k][order] for k in kinds}, columns["bucket"][order])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        c = unpack([v for b in batches for v in b.column("packed").to_pylist()], PASSAGES)
+        c = unpack([v for b in batches for v in b.column("packed").to_pylist()], kinds)
         if not len(c["at"]):
             return
         n = c["n"].astype(np.int64)
         row = np.repeat(np.arange(len(n)), n)
         nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        keys = passage_keys(np.frombuffer(c["text"].tobytes() + bytes(8), np.uint8), row * AROUND + nth)
+        keys = passage_keys(np.frombuffer(c["text"].tobytes() + bytes(8), np.uint8), row * span + nth, length)
         order = np.argsort(keys)
         starts = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
         doc = c["doc"][row]
@@ -293,7 +304,7 @@ def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns) -
         opens[1:] = (hit[1:] != hit[:-1] + 1) | (row[hit[1:]] != row[hit[:-1]])
         first, last = hit[opens], hit[np.append(opens[1:], True)] if len(hit) else hit
         start = c["at"][row[first]] + nth[first]
-        end = c["at"][row[last]] + nth[last] + LENGTH
+        end = c["at"][row[last]] + nth[last] + length
         yield pa.record_batch([pa.array(doc[first]), pa.array((start << 32) | end)], ["id", "span"])
 
     # An outer join, as when the spans are cut out, so that both read the texts from one shuffle.
@@ -314,21 +325,24 @@ def cut(body: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
     return np.frombuffer(body, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Remove every byte covered by a 50-byte string that also starts in a document with a smaller id.
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+    """Remove every byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 
     Strings are compared as UTF-8 bytes, on the texts as given. Returns one row
     per input row: ``id_col``, ``n_bytes``, ``n_removed``, ``n_spans`` (separate runs
     removed) and ``kept`` (the remaining bytes, which may cut a character).
     NULL texts count as empty. Ids are whole numbers; a row without an id
     keeps its text, and rows that repeat an id are cut by each other's spans.
+    ``length`` is at least 16.
     """
+    if length < LEAD:
+        raise ValueError(f"A passage has at least {LEAD} bytes, not {length}.")
     shared_dir(docs.sparkSession)
     rows = with_bytes(docs, id_col, text_col).withColumn("id", F.col("id").cast("long"))
     known = rows.filter(F.col("id").isNotNull())
     total = known.agg(F.sum(F.octet_length("body"))).first()[0] or 0
-    splitters = draw_splitters(known, total)
-    spans = repeated_spans(rows, shared_anchors(known, splitters), splitters)
+    splitters = draw_splitters(known, total, length)
+    spans = repeated_spans(rows, shared_anchors(known, splitters, length), splitters, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

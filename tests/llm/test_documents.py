@@ -9,6 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from quotespark.llm import bpe, language, language_model, line_rules, mixing, near_duplicates, neighbours, quality, repeated_passages, url_rules
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "ru", "te", "zu", "no") for b in ("n", "s", "ra", "lek", "tip", "o", "mar")]
@@ -57,6 +58,28 @@ def test_repeated_passages_equal_brute_force(docs):
         assert (got[i]["n_bytes"], got[i]["n_removed"]) == (len(body), gone.sum())
 
 
+@pytest.mark.parametrize("length", [16, 100])
+def test_repeated_passages_have_the_length_asked_for(docs, length):
+    got, seen = by_id(repeated_passages.remove_repeated_passages(docs, length=length)), set()
+    for i, text in enumerate(TEXTS):
+        body = (text or "").encode()
+        windows = [body[j : j + length] for j in range(len(body) - length + 1)]
+        gone = np.zeros(len(body), bool)
+        for j, w in enumerate(windows):
+            if w in seen:
+                gone[j : j + length] = True
+        seen.update(windows)
+        assert bytes(got[i]["kept"]) == np.frombuffer(body, np.uint8)[~gone].tobytes()
+
+
+def test_corpus_keeps_sentences_and_loses_passages_that_repeat(spark):
+    sentence, passage = prose(20, 20)[:80], prose(21, 60)
+    texts = [f"{prose(30, 30)} {sentence} {prose(31, 30)}", f"{prose(32, 30)} {sentence} {prose(33, 30)}", f"{prose(34, 30)}. {passage}", f"{prose(35, 30)}! {passage}"]
+    rows = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, n_chars int")
+    got = by_id(corpus_pipeline.cut_repeated_passages(spark, rows, ""))
+    assert [got[i]["text"] for i in range(4)] == [*texts[:3], prose(35, 30) + "!"]
+
+
 def test_splitters_do_not_change_what_is_removed(docs, monkeypatch):
     want = {i: r["kept"] for i, r in by_id(repeated_passages.remove_repeated_passages(docs)).items()}
     monkeypatch.setattr(repeated_passages, "BUCKET_ANCHORS", 200)
