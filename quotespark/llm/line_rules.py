@@ -126,8 +126,8 @@ def decode(scores: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> np.nd
     return labels
 
 
-def expected(scores: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chance of each label on every line and the expected number of each change of label (forward-backward sums)."""
+def expected(scores: np.ndarray, change: np.ndarray, lengths: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Chance of each label on every line and the expected number of each change of label, by the lines' weights (forward-backward sums)."""
     steps = list(_steps(lengths))
     ahead, after = scores.copy(), np.zeros(scores.shape)
     for rows in steps[1:]:
@@ -138,7 +138,7 @@ def expected(scores: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> tup
         after[rows - 1] = np.logaddexp.reduce(later, axis=2)
         pair = ahead[rows - 1][:, :, None] + later
         pair = np.exp(pair - pair.max((1, 2), keepdims=True))
-        changes += (pair / pair.sum((1, 2), keepdims=True)).sum(0)
+        changes += (pair / pair.sum((1, 2), keepdims=True) * weight[rows, None, None]).sum(0)
     both = ahead + after
     chance = np.exp(both - both.max(1, keepdims=True))
     return chance / chance.sum(1, keepdims=True), changes
@@ -146,7 +146,7 @@ def expected(scores: np.ndarray, change: np.ndarray, lengths: np.ndarray) -> tup
 
 def learn(state: State, rows: pa.Table) -> State:
     """Gradient steps on one shard. A line counts as content if its document is rated good and the line repeats no other."""
-    bodies, good = rows.column("body").to_pylist(), rows.column("good").to_numpy()
+    bodies, good, counts_for = rows.column("body").to_pylist(), rows.column("good").to_numpy(), rows.column("weight").to_numpy()
     random = np.random.default_rng(len(bodies))
     for _ in range(EPOCHS):
         order = random.permutation(len(bodies))
@@ -154,12 +154,13 @@ def learn(state: State, rows: pa.Table) -> State:
             picked = order[start : start + BATCH]
             _, features, lengths = measure([bodies[i] for i in picked])
             truth = (np.repeat(good[picked], lengths) * (features[:, 6] == 0)).astype(int)
-            chance, changes = expected(features @ state["weights"], state["change"], lengths)
+            weight = np.repeat(counts_for[picked], lengths)
+            chance, changes = expected(features @ state["weights"], state["change"], lengths, weight)
             inner = np.ones(len(truth), bool)
             inner[np.cumsum(lengths) - lengths] = False
             at = np.flatnonzero(inner)
-            np.add.at(changes, (truth[at - 1], truth[at]), -1)
-            steps = {"weights": features.T @ (chance - np.eye(2)[truth]) / len(truth), "change": changes / len(truth)}
+            np.add.at(changes, (truth[at - 1], truth[at]), -weight[at])
+            steps = {"weights": features.T @ (weight[:, None] * (chance - np.eye(2)[truth])) / len(truth), "change": changes / len(truth)}
             for k, step in steps.items():
                 state[f"{k}_speed"] = state[f"{k}_speed"] + step**2
                 state[k] = state[k] - RATE * step / np.sqrt(state[f"{k}_speed"])
@@ -167,14 +168,14 @@ def learn(state: State, rows: pa.Table) -> State:
 
 
 def fit(rated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> State:
-    """Learn from ``rated`` documents (``good`` 0 or 1; NULL is left out), at most about ``SAMPLE_PER_RATING`` of each rating."""
+    """Learn from ``rated`` documents (``good`` 0 or 1; NULL is left out), at most about ``SAMPLE_PER_RATING`` of each rating, weighted to their shares."""
     sample = bounded_sample(rated.filter(F.col("good").isNotNull()), "good", SAMPLE_PER_RATING, id_col)
     body = F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("body")
     shapes = {"weights": (N_FEATURES, 2), "change": (2, 2)}
     start = {k: np.zeros(s) for k, s in shapes.items()} | {f"{k}_speed": np.full(s, 1e-4) for k, s in shapes.items()}
     # Without any rated document every line is content.
     start["weights"][0, 1] = 0.01
-    return train(shards(sample.select(body, F.col("good").cast("int").alias("good"))), start, learn, ROUNDS)
+    return train(shards(sample.select(body, F.col("good").cast("int").alias("good"), "weight")), start, learn, ROUNDS)
 
 
 def judge(docs: DataFrame, model: State, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -50,15 +50,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def shares(state: State, rows: pa.Table) -> State:
-    """In what share of a shard's documents each feature occurs, and the share of each grade."""
+    """In what share of a shard's documents each feature occurs, and the weighted share of each grade."""
     ids = [features(b)[0] for b in rows.column("body").to_pylist()]
-    grades = np.bincount(rows.column("grade").to_numpy(), minlength=len(state["grades"]))
+    grades = np.bincount(rows.column("grade").to_numpy(), rows.column("weight").to_numpy(), minlength=len(state["grades"]))
     return {"used": np.bincount(np.concatenate(ids), minlength=BUCKETS) / len(ids), "grades": grades / len(ids)}
 
 
 def learn(state: State, rows: pa.Table) -> State:
     """Stochastic gradient steps with per-weight rates on one shard."""
-    grades = rows.column("grade").to_numpy()
+    grades, counts_for = rows.column("grade").to_numpy(), rows.column("weight").to_numpy()
     texts = []
     for ids, values in map(features, rows.column("body").to_pylist()):
         kept = state["used"][ids] > 0
@@ -74,20 +74,20 @@ def learn(state: State, rows: pa.Table) -> State:
             values = np.concatenate([texts[i][1] for i in picked])
             owner = np.repeat(np.arange(len(picked)), [len(texts[i][0]) for i in picked])
             latent = np.bincount(owner, weights[ids] * values, len(picked))
-            y = grades[picked]
+            y, weight = grades[picked], counts_for[picked]
             edges = np.concatenate([[-np.inf], cuts, [np.inf]])
             above, below = _sigmoid(edges[y + 1] - latent), _sigmoid(edges[y] - latent)
             below[y == 0], above[y == len(cuts)] = 0.0, 1.0
             mass = np.maximum(above - below, 1e-9)
-            grad = np.bincount(ids, (1 - above - below)[owner] * values, BUCKETS) / len(picked)
+            grad = np.bincount(ids, (weight * (1 - above - below))[owner] * values, BUCKETS) / len(picked)
             touched = np.flatnonzero(grad)
             step = grad[touched] + DECAY * weights[touched]
             speed[touched] += step**2
             # Features only count against a text; else a long text could outweigh its faults with common words.
             weights[touched] = np.minimum(weights[touched] - RATE * step / np.sqrt(speed[touched] + 1e-8), 0)
             cut_grad = np.zeros(len(cuts) + 2)
-            np.add.at(cut_grad, y + 1, -above * (1 - above) / mass)
-            np.add.at(cut_grad, y, below * (1 - below) / mass)
+            np.add.at(cut_grad, y + 1, -weight * above * (1 - above) / mass)
+            np.add.at(cut_grad, y, weight * below * (1 - below) / mass)
             cut_step = cut_grad[1:-1] / len(picked)
             cut_speed += cut_step**2
             cuts = np.sort(cuts - RATE * cut_step / np.sqrt(cut_speed + 1e-8))
@@ -97,16 +97,17 @@ def learn(state: State, rows: pa.Table) -> State:
 def fit(graded: DataFrame, grades: int, id_col: str = "doc_id", text_col: str = "text") -> State:
     """Learn from ``graded`` documents (``grade`` from 0 to ``grades`` - 1; rows with a NULL grade are left out).
 
-    At most about ``SAMPLE_PER_GRADE`` documents of each grade are used. With
+    At most about ``SAMPLE_PER_GRADE`` documents of each grade are used, weighted
+    so that each grade counts for its share of all graded documents. With
     no graded document every text gets the same, middling grade.
     """
     rows = graded.filter(F.col("grade").isNotNull())
     sample = bounded_sample(rows, "grade", SAMPLE_PER_GRADE, id_col)
     body = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = shards(sample.select(body.alias("body"), F.col("grade").cast("int").alias("grade")))
+    rows = shards(sample.select(body.alias("body"), F.col("grade").cast("int").alias("grade"), "weight"))
     seen = train(rows, {"used": np.zeros(BUCKETS), "grades": np.full(grades, 1 / grades)}, shares, 1)
-    # Without evidence from its words a document gets each grade as often as the sample does.
-    below = np.clip(np.cumsum(seen["grades"])[:-1], 0.01, 0.99)
+    # Without evidence from its words a document gets each grade as often as the graded ones do.
+    below = np.clip(np.cumsum(seen["grades"] / seen["grades"].sum())[:-1], 0.01, 0.99)
     start = {
         "used": (seen["used"] >= LEAST_SHARE).astype(np.float32),
         "weights": np.zeros(BUCKETS, np.float32), "speed": np.full(BUCKETS, 0.01, np.float32),

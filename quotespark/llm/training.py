@@ -25,13 +25,18 @@ def bounded_sample(rows: DataFrame, strata: str, per_stratum: int, id_col: str)
     """About ``per_stratum`` rows of each value of ``strata``, chosen by a hash of the id.
 
     A value with fewer rows keeps them all. The sample does not grow with the
-    table; one count per value passes the driver.
+    table; one count per value passes the driver. ``weight`` is how many rows of
+    the table each one stands for, divided by its mean: weighted by it, the
+    sample has the table's shares.
     """
     counts = {r[0]: r[1] for r in rows.groupBy(strata).count().collect() if r[0] is not None}
-    share = F.lit(0.0)
+    mean = sum(counts.values()) / max(1, sum(min(n, per_stratum) for n in counts.values()))
+    share, weight = F.lit(0.0), F.lit(0.0)
     for value, n in sorted(counts.items(), reverse=True):
         share = F.when(F.col(strata) == F.lit(value), F.lit(per_stratum / n)).otherwise(share)
-    return rows.filter(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1_000_000)) < share * 1_000_000)
+        weight = F.when(F.col(strata) == F.lit(value), F.lit(max(1.0, n / per_stratum) / mean)).otherwise(weight)
+    sample = rows.filter(F.pmod(F.xxhash64(F.lit("sample"), id_col), F.lit(1_000_000)) < share * 1_000_000)
+    return sample.withColumn("weight", weight)
 
 
 def shards(sample: DataFrame, *by: str) -> DataFrame:

@@ -193,6 +193,19 @@ def test_grades_and_line_rules_learn_from_ratings(spark, docs):
     assert odd[13]["n_dup_lines"] == 8 and odd[13]["base_failed"] and not odd[0]["kept"]
 
 
+def test_samples_keep_the_shares_of_ratings(spark, monkeypatch):
+    # Made-up ratings: the texts are all alike, so only the share of good ones, nine in ten, can decide.
+    monkeypatch.setattr(quality, "SAMPLE_PER_GRADE", 60)
+    monkeypatch.setattr(line_rules, "SAMPLE_PER_RATING", 60)
+    rated = spark.createDataFrame([(i, prose(1, 80), int(i % 10 > 0)) for i in range(1000)], "doc_id long, text string, good int")
+    one = rated.limit(1)
+    assert quality.grade(one, quality.fit(rated.withColumnRenamed("good", "grade"), grades=2)).first()["top_probability"] > 0.75
+    model = line_rules.fit(rated)
+    _, features, _ = line_rules.measure([prose(1, 80).encode()])
+    scores = (features @ model["weights"])[0]
+    assert 1 / (1 + np.exp(scores[0] - scores[1])) > 0.75
+
+
 def test_neighbours_of_a_small_table_are_exact(spark):
     random = np.random.default_rng(1)
     vectors = random.standard_normal((90, 8))
