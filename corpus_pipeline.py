@@ -2,7 +2,8 @@
 
 Each stage takes the documents that the one before kept and returns them with
 the same columns; the last returns their token ids. Documents are told apart
-by ``doc_id``; one without it leaves at the first stage.
+by ``doc_id``; one without it leaves at the first stage, and of several rows
+with the same one the second stage keeps one.
 """
 
 from __future__ import annotations
@@ -23,8 +24,18 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
     return docs.join(quality.grade(docs, model).filter("selected"), "doc_id", "left_semi")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that repeat a ``doc_id``, keep the one whose columns sort last; only those rows are shuffled whole."""
+    repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    if repeated.isEmpty():  # the usual case, which needs no join that shuffles the texts
+        return docs
+    kept = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(kept)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
+    """Keep one row for each id, and of each group of near-duplicates the document with the smallest id."""
+    docs = one_row_per_id(docs)
     groups = near_duplicates.group_near_duplicates(docs, width=5, percent=80)
     return docs.join(groups.filter("doc_id = component_id"), "doc_id", "left_semi")
 

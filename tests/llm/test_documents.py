@@ -80,6 +80,15 @@ def test_corpus_keeps_sentences_and_loses_passages_that_repeat(spark):
     assert [got[i]["text"] for i in range(4)] == [*texts[:3], prose(35, 30) + "!"]
 
 
+def test_corpus_has_one_row_for_each_id(spark):
+    # Made-up rows: 1 twice the same, 2 with two texts, 3 once.
+    texts = [(1, prose(40, 80)), (1, prose(40, 80)), (2, "a " + prose(41, 80)), (2, "b " + prose(42, 80)), (3, prose(43, 80))]
+    rows = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars int")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, rows, "").checkpoint()
+    assert sorted((r["doc_id"], r["text"]) for r in kept.collect()) == [texts[0], texts[3], texts[4]]
+    assert corpus_pipeline.cut_repeated_passages(spark, kept, "").count() == 3
+
+
 def test_splitters_do_not_change_what_is_removed(docs, monkeypatch):
     want = {i: r["kept"] for i, r in by_id(repeated_passages.remove_repeated_passages(docs)).items()}
     monkeypatch.setattr(repeated_passages, "BUCKET_ANCHORS", 200)
