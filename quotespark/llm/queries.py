@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotespark.llm import bpe, language, language_model, line_rules, mixing, near_duplicates, neighbours, quality, repeated_passages, url_rules
+from quotespark.llm import bpe, language, language_model, lexical_search, line_rules, mixing, near_duplicates, neighbours, packing, quality, repeated_passages, url_rules
 from quotespark.llm.training import crc_mod
 
 # Hosts with their subdomains, from the path on that the rule names.
@@ -99,3 +99,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document once passages that stand in an earlier one are removed."""
     cleaned = repeated_passages.remove_repeated_passages(read(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every document in as few training sequences of 4096 tokens as can be found."""
+    pieces = packing.tokenize(read(spark, folder, "documents")).withColumn("ids_crc32", F.crc32("ids"))
+    return packing.pack(pieces.drop("ids")).select("doc_id", "piece", "start", F.col("length").cast("long").alias("length"), "ids_crc32", "sequence_id", "offset")
+
+
+def matching_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match the terms of each benchmark item best."""
+    return lexical_search.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"), 50)
