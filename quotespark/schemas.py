@@ -5,6 +5,7 @@ that adds, drops or retypes a field cannot silently change a table.
 """
 
 from pyspark.sql.types import (
+    ArrayType,
     DoubleType,
     IntegerType,
     LongType,
@@ -32,6 +33,20 @@ BAR_LANDING = StructType(
     ]
 )
 
+# A bar as the provider answers with it.
+FETCHED_BAR = StructType(BAR_LANDING.fields[3:])
+
+# Answers of the bar provider, one row per request, keyed on (ticker, run_at).
+BAR_ANSWER = StructType(
+    [
+        StructField("ticker", StringType()),
+        StructField("run_at", TimestampType()),
+        StructField("fetched_at", TimestampType()),
+        StructField("error", StringType()),
+        StructField("bars", ArrayType(FETCHED_BAR)),
+    ]
+)
+
 # The stored bar table, keyed on (ticker, datetime).
 STORED_BAR = StructType(
     [

@@ -43,7 +43,7 @@ BarFetcher = Callable[[str], pd.DataFrame]
 SnapshotFetcher = Callable[[str], tuple[int | None, str | None, str | None]]
 
 # Fetched rows as the tasks return them; landing them adds ``seq``.
-FETCHED_BAR = StructType([*schemas.BAR_LANDING.fields[1:], StructField("error", StringType())])
+BAR_OR_ERROR = StructType([*schemas.BAR_LANDING.fields[1:], StructField("error", StringType())])
 FETCHED_RESPONSE = StructType(schemas.SNAPSHOT_RESPONSE.fields[1:])
 
 
@@ -75,12 +75,12 @@ def _bar_rows(ticker: str, frame: pd.DataFrame, fetched_at: dt.datetime) -> pd.D
         values = frame[src].to_numpy() if src in frame.columns else None
         out[dst] = pd.to_numeric(pd.Series(values, out.index), errors="coerce").astype("float64")
     out["volume"] = out["volume"].astype("Int64")
-    return _shaped(out.assign(ticker=ticker, fetched_at=_timestamp(fetched_at), error=None), FETCHED_BAR)
+    return _shaped(out.assign(ticker=ticker, fetched_at=_timestamp(fetched_at), error=None), BAR_OR_ERROR)
 
 
 def _failed_bar(ticker: str, error: str, fetched_at: dt.datetime) -> pd.DataFrame:
     row = {"ticker": ticker, "fetched_at": _timestamp(fetched_at), "error": error}
-    return _shaped(pd.DataFrame([row], columns=FETCHED_BAR.names), FETCHED_BAR)
+    return _shaped(pd.DataFrame([row], columns=BAR_OR_ERROR.names), BAR_OR_ERROR)
 
 
 def fetch_bars(universe: DataFrame, fetch: BarFetcher, tasks: int | None = None) -> DataFrame:
@@ -106,7 +106,33 @@ def fetch_bars(universe: DataFrame, fetch: BarFetcher, tasks: int | None = None)
                 else:
                     yield _bar_rows(ticker, frame, fetched_at)
 
-    return tickers.mapInPandas(run, FETCHED_BAR)
+    return tickers.mapInPandas(run, BAR_OR_ERROR)
+
+
+def live_answers(requests: DataFrame, fetch: BarFetcher, tasks: int | None = None) -> DataFrame:
+    """Send each request (``ticker``, ``run_at``) to a provider, in parallel tasks, and return its answers.
+
+    The answers have the shape of recorded ones, so either can feed a run. A failed
+    request has its ``error``, one without bars an empty list.
+    """
+    requests = requests.select("ticker", "run_at").repartition(tasks or requests.sparkSession.sparkContext.defaultParallelism)
+    fields = schemas.FETCHED_BAR.names
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for ticker, run_at in zip(batch["ticker"], batch["run_at"]):
+                fetched_at, error, bars = _now(), None, []
+                try:
+                    frame = fetch(ticker)
+                    if frame is not None and len(frame):
+                        rows = _bar_rows(ticker, frame, fetched_at)[fields]
+                        bars = rows.astype(object).where(rows.notna(), None).to_dict("records")
+                except Exception as exc:  # the other requests go on
+                    error = str(exc) or type(exc).__name__
+                yield pd.DataFrame({"ticker": [ticker], "run_at": [run_at], "fetched_at": [_timestamp(fetched_at)], "error": [error], "bars": [bars]}, dtype=object).astype(
+                    {"run_at": "datetime64[ns]", "fetched_at": "datetime64[ns]"})
+
+    return requests.mapInPandas(run, schemas.BAR_ANSWER)
 
 
 def fetch_snapshots(

@@ -14,6 +14,7 @@ TABLES: dict[str, StructType] = {
     "snapshot_responses": schemas.SNAPSHOT_RESPONSE,
     "stored_snapshots": schemas.STORED_SNAPSHOT,
     "asset_universe": schemas.ASSET_UNIVERSE,
+    "recorded_fetches": schemas.BAR_ANSWER,
 }
 
 
@@ -50,3 +51,7 @@ def stored_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 def asset_universe(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "asset_universe")
+
+
+def recorded_fetches(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "recorded_fetches")

@@ -10,7 +10,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["bar_landings", "stored_bars", "snapshot_responses", "stored_snapshots", "asset_universe"]
+TABLES = ["bar_landings", "stored_bars", "snapshot_responses", "stored_snapshots", "asset_universe", "recorded_fetches"]
 
 
 class Rows:
