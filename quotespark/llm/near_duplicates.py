@@ -31,6 +31,8 @@ COUNTED_TOKENS = 4_000_000
 # Bits that mark which texts a verification needs: a fixed size, whatever the number of texts.
 MARK_BITS = 1 << 24
 SKETCH = ["s0", "s1", "s2", "s3"]
+# Sets of up to this many tokens are told apart by the 256 bits that every set has.
+SMALL_SET = 400
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -106,12 +108,41 @@ def sketch(tokens: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def wide_sketch(tokens: np.ndarray) -> np.ndarray:
+    """A sketch with about as many bits as the set has tokens, none for small sets, for which ``sketch`` tells enough.
+
+    A sketch of half the bits is the exclusive or of its halves, so sets of unlike size can be compared.
+    """
+    if len(tokens) <= SMALL_SET:
+        return np.zeros(0, np.int64)
+    bits = 1 << (len(tokens) - 1).bit_length()
+    odd = np.bincount((tokens & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def wide_apart(a: str, b: str) -> Column:
+    """In how many bits two wide sketches differ, the longer one folded; 0 where a set has none."""
+    folded = "transform(slice({0}, 1, size({0}) div 2), (x, i) -> x ^ {0}[int(i + size({0}) div 2)])"
+    x, y = f"{a}.wide", f"{b}.wide"
+    bits = "aggregate(zip_with({0}, {1}, (p, q) -> bit_count(p ^ q)), 0, (n, m) -> n + m)"
+    return F.expr(
+        f"CASE WHEN size({x}) = 0 OR size({y}) = 0 THEN 0 WHEN size({x}) = size({y}) THEN {bits.format(x, y)}"
+        f" WHEN size({x}) = 2 * size({y}) THEN {bits.format(folded.format(x), y)} WHEN size({y}) = 2 * size({x}) THEN {bits.format(x, folded.format(y))} ELSE 0 END"
+    )
+
+
 def plausible(a: str, b: str, percent: int) -> Column:
     """Whether two sets, by their sizes and sketches, can be similar; never false for those that are."""
     size_a, size_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     apart = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH), F.lit(0))
     near_in_size = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
-    return near_in_size & (apart * (100 + percent) <= (size_a + size_b) * (100 - percent))
+    most = (size_a + size_b) * (100 - percent)
+    return near_in_size & (apart * (100 + percent) <= most) & (wide_apart(a, b) * (100 + percent) <= most)
+
+
+def lists(arrays: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, arrays)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(arrays).view(np.int64)))
 
 
 def frequent_tokens(rows: DataFrame, width: int) -> np.ndarray:
@@ -196,24 +227,23 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first: dict[bytes, object] = {}  # texts with equal sets follow the first that this task met
         for part in slices(batches):
-            ids, sizes, heads, found, bits = part.column("id").to_pylist(), [], [], [], []
+            ids, sizes, heads, found, bits, wide = part.column("id").to_pylist(), [], [], [], [], []
             for i, tokens in zip(ids, shingle_sets(part.column("body").to_pylist(), width)):
                 key = xxh3_64_intdigest(tokens.tobytes()).to_bytes(8, "big") + len(tokens).to_bytes(8, "big") + tokens[:1].tobytes()
                 head = first.setdefault(key, i) if len(tokens) else i
                 sizes.append(len(tokens))
                 heads.append(head)
                 bits.append(sketch(tokens))
+                wide.append(wide_sketch(tokens))
                 found.append(signatures(tokens, frequent.value, percent) if head == i and len(tokens) else np.zeros(0, np.uint64))
-            flat = pa.array(np.concatenate(found).view(np.int64))
-            ends = pa.array(np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32))
             yield pa.record_batch(
-                [part.column("id"), pa.array(sizes, pa.int64()), pa.array(heads, part.column("id").type), pa.ListArray.from_arrays(ends, flat), *map(pa.array, np.stack(bits, 1))],
-                ["id", "n", "head", "signatures", *SKETCH],
+                [part.column("id"), pa.array(sizes, pa.int64()), pa.array(heads, part.column("id").type), lists(found), *map(pa.array, np.stack(bits, 1)), lists(wide)],
+                ["id", "n", "head", "signatures", *SKETCH, "wide"],
             )
 
-    indexed = rows.mapInArrow(index, f"id {kind}, n long, head {kind}, signatures array<long>, {', '.join(f'{s} long' for s in SKETCH)}").checkpoint()
+    indexed = rows.mapInArrow(index, f"id {kind}, n long, head {kind}, signatures array<long>, {', '.join(f'{s} long' for s in SKETCH)}, wide array<long>").checkpoint()
     # One sketch for each node, also where rows repeat an id.
-    sketches = indexed.select(F.col("id").alias("node"), "n", *SKETCH).dropDuplicates(["node"])
+    sketches = indexed.select(F.col("id").alias("node"), "n", *SKETCH, "wide").dropDuplicates(["node"])
     entries = indexed.select(F.explode("signatures").alias("signature"), F.col("id").alias("node"))
     leaders = entries.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last")
     shared = entries.join(leaders.drop("last"), "signature").checkpoint()

@@ -248,3 +248,27 @@ def test_empty_tables(spark):
         assert result.count() == 0
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>")
     assert neighbours.search(vectors, vectors, 5).count() == 0
+
+
+def test_long_unrelated_texts_are_never_verified(spark, monkeypatch):
+    pairs = []
+    run = near_duplicates.verified
+    monkeypatch.setattr(near_duplicates, "verified", lambda found, *a: pairs.append(found.count()) or run(found, *a))
+    # Made-up texts of 2,000 words that all share one passage; the last is nearly the first.
+    shared = prose(99, 150)
+    texts = [f"{shared} {' '.join(f'{i}x{j}' for j in range(1850))}" for i in range(12)]
+    texts.append(texts[0] + " more")
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {i: r["component_id"] for i, r in by_id(near_duplicates.group_near_duplicates(rows)).items()}
+    assert got == {i: i % 12 for i in range(13)} and sum(pairs) <= 1
+
+
+def test_wide_sketches_never_differ_more_than_their_sets(spark):
+    random = np.random.default_rng(6)
+    for n, m in ((1000, 1030), (900, 1100), (2000, 2050), (500, 5000)):
+        a = np.unique(random.integers(0, 1 << 62, n).astype(np.uint64))
+        b = np.unique(np.concatenate([a[: min(n, m) - 90], random.integers(0, 1 << 62, m - min(n, m) + 90).astype(np.uint64)]))
+        table = spark.createDataFrame([(near_duplicates.wide_sketch(a).tolist(), near_duplicates.wide_sketch(b).tolist())], "x array<long>, y array<long>")
+        pair = table.selectExpr("struct(x AS wide) AS a", "struct(y AS wide) AS b")
+        apart = pair.select(near_duplicates.wide_apart("a", "b")).first()[0]
+        assert apart <= len(np.setxor1d(a, b)) and (apart > 0 or max(n, m) > 2 * min(n, m))
