@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotespark.llm.text import slices, with_bytes
-from quotespark.llm.training import State, bounded_sample, shards, train
+from quotespark.llm.training import State, bounded_texts, shards, train
 
 # Rated documents to learn from, for each rating.
 SAMPLE_PER_RATING = 3000
@@ -167,15 +167,17 @@ def learn(state: State, rows: pa.Table) -> State:
     return state
 
 
-def fit(rated: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> State:
-    """Learn from ``rated`` documents (``good`` 0 or 1; NULL is left out), at most about ``SAMPLE_PER_RATING`` of each rating, weighted to their shares."""
-    sample = bounded_sample(rated.filter(F.col("good").isNotNull()), "good", SAMPLE_PER_RATING, id_col)
-    body = F.coalesce(F.col(text_col).cast("binary"), F.lit(b"")).alias("body")
+def fit(rated: DataFrame, id_col: str = "doc_id", text_col: str = "text", texts: DataFrame | None = None) -> State:
+    """Learn from ``rated`` documents (``good`` 0 or 1; NULL is left out), at most about ``SAMPLE_PER_RATING`` of each rating, weighted to their shares.
+
+    ``texts`` holds the texts where ``rated`` has only ids.
+    """
+    sample = bounded_texts(rated.filter(F.col("good").isNotNull()), "good", SAMPLE_PER_RATING, id_col, text_col, texts)
     shapes = {"weights": (N_FEATURES, 2), "change": (2, 2)}
     start = {k: np.zeros(s) for k, s in shapes.items()} | {f"{k}_speed": np.full(s, 1e-4) for k, s in shapes.items()}
     # Without any rated document every line is content.
     start["weights"][0, 1] = 0.01
-    return train(shards(sample.select(body, F.col("good").cast("int").alias("good"), "weight")), start, learn, ROUNDS)
+    return train(shards(sample), start, learn, ROUNDS)
 
 
 def judge(docs: DataFrame, model: State, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import partial
 from operator import eq
 from zlib import crc32
 
@@ -17,9 +18,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quotespark.llm.text import slices, with_bytes
-from quotespark.llm.training import State, bounded_sample, shards, train
+from quotespark.llm.training import State, bounded_texts, shards, train
 
 BUCKETS = 1 << 19
 # Graded documents to learn from, for each grade.
@@ -56,13 +58,14 @@ def shares(state: State, rows: pa.Table) -> State:
     return {"used": np.bincount(np.concatenate(ids), minlength=BUCKETS) / len(ids), "grades": grades / len(ids)}
 
 
-def learn(state: State, rows: pa.Table) -> State:
-    """Stochastic gradient steps with per-weight rates on one shard."""
+def learn(used: np.ndarray, state: State, rows: pa.Table) -> State:
+    """Stochastic gradient steps with per-weight rates on one shard. Only the ``used`` features, sorted, have weights."""
     grades, counts_for = rows.column("grade").to_numpy(), rows.column("weight").to_numpy()
     texts = []
     for ids, values in map(features, rows.column("body").to_pylist()):
-        kept = state["used"][ids] > 0
-        texts.append((ids[kept], values[kept]))
+        place = np.searchsorted(used, ids)
+        kept = np.append(used, -1)[place] == ids
+        texts.append((place[kept], values[kept]))
     weights, cuts = state["weights"], state["cuts"]
     speed, cut_speed = state["speed"], state["cut_speed"]
     random = np.random.default_rng(len(texts))
@@ -79,7 +82,7 @@ def learn(state: State, rows: pa.Table) -> State:
             above, below = _sigmoid(edges[y + 1] - latent), _sigmoid(edges[y] - latent)
             below[y == 0], above[y == len(cuts)] = 0.0, 1.0
             mass = np.maximum(above - below, 1e-9)
-            grad = np.bincount(ids, (weight * (1 - above - below))[owner] * values, BUCKETS) / len(picked)
+            grad = np.bincount(ids, (weight * (1 - above - below))[owner] * values, len(used)) / len(picked)
             touched = np.flatnonzero(grad)
             step = grad[touched] + DECAY * weights[touched]
             speed[touched] += step**2
@@ -94,26 +97,28 @@ def learn(state: State, rows: pa.Table) -> State:
     return state | {"weights": weights, "cuts": cuts, "speed": speed, "cut_speed": cut_speed}
 
 
-def fit(graded: DataFrame, grades: int, id_col: str = "doc_id", text_col: str = "text") -> State:
+def fit(graded: DataFrame, grades: int, id_col: str = "doc_id", text_col: str = "text", texts: DataFrame | None = None) -> State:
     """Learn from ``graded`` documents (``grade`` from 0 to ``grades`` - 1; rows with a NULL grade are left out).
 
     At most about ``SAMPLE_PER_GRADE`` documents of each grade are used, weighted
     so that each grade counts for its share of all graded documents. With
-    no graded document every text gets the same, middling grade.
+    no graded document every text gets the same, middling grade. ``texts`` holds the
+    texts where ``graded`` has only ids.
     """
     rows = graded.filter(F.col("grade").isNotNull())
-    sample = bounded_sample(rows, "grade", SAMPLE_PER_GRADE, id_col)
-    body = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
-    rows = shards(sample.select(body.alias("body"), F.col("grade").cast("int").alias("grade"), "weight"))
+    rows = shards(bounded_texts(rows, "grade", SAMPLE_PER_GRADE, id_col, text_col, texts))
     seen = train(rows, {"used": np.zeros(BUCKETS), "grades": np.full(grades, 1 / grades)}, shares, 1)
     # Without evidence from its words a document gets each grade as often as the graded ones do.
     below = np.clip(np.cumsum(seen["grades"] / seen["grades"].sum())[:-1], 0.01, 0.99)
+    used = np.flatnonzero(seen["used"] >= LEAST_SHARE)
     start = {
-        "used": (seen["used"] >= LEAST_SHARE).astype(np.float32),
-        "weights": np.zeros(BUCKETS, np.float32), "speed": np.full(BUCKETS, 0.01, np.float32),
+        "weights": np.zeros(len(used), np.float32), "speed": np.full(len(used), 0.01, np.float32),
         "cuts": np.log(below / (1 - below)), "cut_speed": np.full(grades - 1, 0.01),
     }
-    return train(rows, start, learn, ROUNDS)
+    learned = train(rows, start, partial(learn, used), ROUNDS)
+    weights = np.zeros(BUCKETS, np.float32)
+    weights[used] = learned["weights"]
+    return learned | {"weights": weights}
 
 
 def grade(docs: DataFrame, model: State, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -134,8 +139,8 @@ def grade(docs: DataFrame, model: State, id_col: str = "doc_id", text_col: str =
             yield pa.record_batch([part.column("id"), pa.array(passed.sum(1)), pa.array(passed[:, -1])], ["id", "expected_grade", "top_probability"])
 
     rows = with_bytes(docs, id_col, text_col)
-    kind = rows.schema["id"].dataType.simpleString()
+    doubles = [StructField(name, DoubleType()) for name in ("expected_grade", "top_probability")]
     return (
-        rows.mapInArrow(run, f"id {kind}, expected_grade double, top_probability double")
+        rows.mapInArrow(run, StructType([rows.schema["id"], *doubles]))
         .withColumn("selected", F.col("top_probability") > 0.5).withColumnRenamed("id", id_col)
     )

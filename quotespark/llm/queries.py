@@ -44,16 +44,16 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The rated ones of ``docs`` with their ``grade``: 0 for toxic, 1 for low quality, 2 for neither."""
+    """Ids of the rated ones of ``docs`` with their ``grade``: 0 for toxic, 1 for low quality, 2 for neither."""
     rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
     rated = labels.groupBy("doc_id").agg(F.min(rating).alias("grade"))
-    return docs.select("doc_id", "text").join(rated, "doc_id")
+    return rated.join(docs.select("doc_id"), "doc_id", "left_semi")
 
 
 def document_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Expected grade of every document and whether it is good enough to train on."""
     docs = read(spark, folder, "documents")
-    return quality.grade(docs, quality.fit(graded(docs, read(spark, folder, "labels")), grades=3))
+    return quality.grade(docs, quality.fit(graded(docs, read(spark, folder, "labels")), grades=3, texts=docs))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +69,7 @@ def document_line_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Word, symbol and repetition counts of every document, and whether its lines are mostly content."""
     rated = read(spark, folder, "labels").groupBy("doc_id").agg(F.min("quality").alias("good"))
     docs = read(spark, folder, "documents")
-    model = line_rules.fit(docs.select("doc_id", "text").join(rated, "doc_id"))
+    model = line_rules.fit(rated.join(docs.select("doc_id"), "doc_id", "left_semi"), texts=docs)
     judged = line_rules.judge(docs, model)
     return judged.select("doc_id", *line_rules.COUNTS, "base_failed", "kept", "content_share")
 

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotespark.llm.text import text_bytes
 from quotespark.session import shared_dir
 
 State = dict[str, np.ndarray]
@@ -39,6 +40,19 @@ def bounded_sample(rows: DataFrame, strata: str, per_stratum: int, id_col: str)
     return sample.withColumn("weight", weight)
 
 
+def bounded_texts(rated: DataFrame, strata: str, per_stratum: int, id_col: str, text_col: str, texts: DataFrame | None) -> DataFrame:
+    """``body``, ``strata`` and ``weight`` of a bounded sample of ``rated`` rows.
+
+    Where ``rated`` holds no texts itself, those of the sampled ids come from ``texts``. The
+    sample is small whatever the tables' size, so it is broadcast and no text is shuffled.
+    """
+    sample = bounded_sample(rated, strata, per_stratum, id_col)
+    if texts is not None:
+        chosen = sample.select(F.col(id_col).alias("id"), strata, "weight")
+        sample = texts.select(F.col(id_col).alias("id"), text_col).join(F.broadcast(chosen), "id")
+    return sample.select(text_bytes(text_col).alias("body"), F.col(strata).cast("int").alias(strata), "weight")
+
+
 def shards(sample: DataFrame, *by: str) -> DataFrame:
     """The training rows in a fixed number of partitions (rows equal in ``by`` together), kept in the shared folder so that no round computes them again."""
     shared_dir(sample.sparkSession)
@@ -60,7 +74,9 @@ def work_on_shards(rows: DataFrame, state: State, work: Callable[[State, pa.Tabl
             done = pickle.dumps(work(pickle.loads(shared.value), table))
             yield pa.record_batch([pa.array([done], pa.binary()), pa.array([len(table)])], ["state", "n"])
 
-    return [(pickle.loads(r["state"]), r["n"]) for r in rows.mapInArrow(run, "state binary, n long").collect()]
+    done = [(pickle.loads(r["state"]), r["n"]) for r in rows.mapInArrow(run, "state binary, n long").collect()]
+    shared.destroy()
+    return done
 
 
 def train(rows: DataFrame, state: State, learn: Callable[[State, pa.Table], State], rounds: int) -> State:
