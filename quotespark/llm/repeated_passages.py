@@ -267,7 +267,7 @@ def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns, l
             nth = np.arange(len(row)) - np.repeat(np.cumsum(each) - each, each)
             low, n, bucket, spread = low[row] + nth, np.where(several, 1, n)[row], bucket[row], (last - bucket + 1)[row]
             bucket = bucket + (passage_keys(data, low, length) % spread.astype(np.uint64)).astype(np.int64)
-            text = data[low[:, None] + np.arange(span)]
+            text = np.lib.stride_tricks.sliding_window_view(data, span)[low]
             text[np.arange(span) >= (n + length - 1)[:, None]] = 0
             doc = np.searchsorted(ends, low, "right")
             held.append({
