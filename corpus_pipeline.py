@@ -20,16 +20,19 @@ PASSAGE_BYTES = 100
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the classifier, learned from the rated ones, holds for toxic or of low quality."""
-    model = quality.fit(queries.graded(docs, queries.read(spark, folder, "labels")), grades=3)
-    return docs.join(quality.grade(docs, model).filter("selected"), "doc_id", "left_semi")
+    model = quality.fit(queries.graded(docs, queries.read(spark, folder, "labels")), grades=3, texts=docs)
+    # The whole row stands in for the id, so that no join has to find it again.
+    rows = docs.filter("doc_id IS NOT NULL").select(F.struct(*docs.columns).alias("row"), "text")
+    return quality.grade(rows, model, id_col="row").filter("selected").select("row.*")
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that repeat a ``doc_id``, keep the one whose columns sort last; only those rows are shuffled whole."""
+    """Of rows that repeat a ``doc_id``, keep the one that sorts last as JSON; only those rows are shuffled whole."""
+    row = F.struct(*docs.columns)
     repeated = docs.groupBy("doc_id").count().filter("count > 1").select("doc_id")
     if repeated.isEmpty():  # the usual case, which needs no join that shuffles the texts
         return docs
-    kept = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max(F.struct(*docs.columns)).alias("row")).select("row.*")
+    kept = docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.max_by(row, F.to_json(row)).alias("row")).select("row.*")
     return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).unionByName(kept)
 
 
@@ -52,8 +55,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each document as often as the mix of sources asks for; most once, some not at all."""
     mix = mixing.mix_sources(docs).filter("repeats > 0").select("doc_id", "repeats")
-    repeated = docs.join(mix, "doc_id").withColumn("repeat", F.explode(F.sequence(F.lit(1), "repeats")))
-    return repeated.select(docs.columns)
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row"))
+    return rows.join(mix, "doc_id").select("row", F.explode(F.sequence(F.lit(1), "repeats"))).select("row.*")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
