@@ -168,6 +168,21 @@ def frequent_tokens(rows: DataFrame, width: int) -> np.ndarray:
     return np.sort(np.array([r["token"] for r in top], np.int64).view(np.uint64))
 
 
+def telling_signatures(entries: DataFrame) -> DataFrame:
+    """One ``signature`` for each set of texts that share any, with the smallest of them as ``leader``.
+
+    Copies share a hundred signatures or more; one of them tells as much as all.
+    Sets are told apart by size, ends and the sum of their members' 64-bit
+    hashes, in halves so that no sum overflows.
+    """
+    mix = F.xxhash64("node")
+    members = entries.groupBy("signature").agg(
+        F.min("node").alias("leader"), F.max("node").alias("last"), F.count("*").alias("size"),
+        F.sum(F.shiftright(mix, 32)).alias("upper"), F.sum(mix.bitwiseAND(F.lit(0xFFFFFFFF))).alias("lower"),
+    )
+    return members.filter("leader < last").groupBy("leader", "last", "size", "upper", "lower").agg(F.min("signature").alias("signature")).select("signature", "leader")
+
+
 def verified(pairs: DataFrame, rows: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``low``, ``high``) whose whole sets are similar enough."""
     wanted = pairs.select(F.explode(F.array("low", "high")).alias("id")).distinct()
@@ -245,8 +260,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id
     # One sketch for each node, also where rows repeat an id.
     sketches = indexed.select(F.col("id").alias("node"), "n", *SKETCH, "wide").dropDuplicates(["node"])
     entries = indexed.select(F.explode("signatures").alias("signature"), F.col("id").alias("node"))
-    leaders = entries.groupBy("signature").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last")
-    shared = entries.join(leaders.drop("last"), "signature").checkpoint()
+    shared = entries.join(telling_signatures(entries), "signature").checkpoint()
     tried = shared.filter("leader < node").select(F.col("leader").alias("low"), F.col("node").alias("high")).distinct()
     tried = (
         tried.join(sketches.alias("a"), F.col("low") == F.col("a.node")).join(sketches.alias("b"), F.col("high") == F.col("b.node"))

@@ -15,6 +15,10 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # Texts are worked on in slices of about this many bytes; a longer text is a slice of its own.
 SLICE_BYTES = 4 << 20
 
+# Spark hands texts to Python in batches of at most this many bytes (a longer text alone), held on both sides.
+BATCH_BYTES = 8 << 20
+BATCH_CONF = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def text_bytes(column: str = "text") -> Column:
     """The text as UTF-8 bytes, empty where it is NULL."""
@@ -22,7 +26,14 @@ def text_bytes(column: str = "text") -> Column:
 
 
 def with_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id`` and ``body`` (bytes) only, so that no other column of ``docs`` is read or can clash."""
+    """``id`` and ``body`` (bytes) only, so that no other column of ``docs`` is read or can clash.
+
+    Lowers the session's limit for a batch to ``BATCH_BYTES`` where it is higher.
+    """
+    conf = docs.sparkSession.conf
+    limit = conf.get(BATCH_CONF).removesuffix("b")
+    if not limit.isdigit() or not 0 < int(limit) <= BATCH_BYTES:
+        conf.set(BATCH_CONF, str(BATCH_BYTES))
     return docs.select(F.col(id_col).alias("id"), text_bytes(text_col).alias("body"))
 
 
