@@ -29,6 +29,8 @@ MAX_PARTS = 256
 COVERED = 0.97
 # Vectors that meet in one row of the join.
 BLOCK_ROWS = 2048
+# Rows of results that a task holds before it passes some on.
+HELD_ROWS = 1_000_000
 ROUNDS, EPOCHS, BATCH, RATE = 4, 5, 128, 0.3
 POWER_STEPS = 30
 
@@ -139,13 +141,16 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id
     in double precision; equal scores go by the smaller id. A query gets fewer
     than ``k`` rows only if there are fewer candidates. Vectors that are NULL, all
     zero or hold a NULL or non-finite component take no part, neither as query
-    nor as candidate. All vectors must have one length. A repeated id counts
-    as often as it stands in the table.
+    nor as candidate; nor do those of another length than most vectors have. A
+    repeated id counts as often as it stands in the table.
     """
     context = vectors.sparkSession.sparkContext
     shared_dir(vectors.sparkSession)
     rows = usable(vectors, id_col, vector_col)
-    model = fit(rows, rows.count())
+    usual = rows.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first() or {"length": 0, "count": 0}
+    of_usual_length = F.size("vector") == usual["length"]
+    rows = rows.filter(of_usual_length)
+    model = fit(rows, usual["count"])
     shared = context.broadcast(model)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,18 +184,36 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id
         grouped = frame.groupBy("part", slot.alias("slot")).agg(F.collect_list(F.struct("id", "vector")).alias("held"))
         return grouped.select("part", F.col("held.id").alias(f"{prefix}_ids"), F.col("held.vector").alias(f"{prefix}_vectors"))
 
-    routed = usable(queries, id_col, vector_col).mapInArrow(route, f"part long, id {id_type}, vector array<double>")
+    routed = usable(queries, id_col, vector_col).filter(of_usual_length).mapInArrow(route, f"part long, id {id_type}, vector array<double>")
     pairs = blocks(placed, "own", size).join(blocks(routed, "query", size), "part")
 
     def rank(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each query's ``k`` best of all blocks that this task meets, passed on early only where memory would not hold them."""
+        held, size = [], 0
         for batch in batches:
             for i in range(batch.num_rows):
                 ids, query_ids = (batch.column(c)[i].values.to_numpy() for c in ("own_ids", "query_ids"))
                 own, query = (np.stack(batch.column(c)[i].values.to_numpy(zero_copy_only=False)) for c in ("own_vectors", "query_vectors"))
                 for at in range(0, len(query), 256):
-                    yield from best(ids, own, query_ids[at : at + 256], query[at : at + 256])
-
-    def best(ids: np.ndarray, own: np.ndarray, query_ids: np.ndarray, query: np.ndarray) -> Iterator[pa.RecordBatch]:
+                    held.append(best(ids, own, query_ids[at : at + 256], query[at : at + 256]))
+                    size += len(held[-1][0])
+                    if size > HELD_ROWS:
+                        held = [foremost(*map(np.concatenate, zip(*held)))]
+                        size = len(held[0][0])
+                        if size > HELD_ROWS // 2:
+                            yield pa.record_batch([*map(pa.array, held[0])], ["query_id", "id", "score"])
+                            held, size = [], 0
+        if held:
+            yield pa.record_batch([*map(pa.array, foremost(*map(np.concatenate, zip(*held))))], ["query_id", "id", "score"])
+
+    def foremost(query_id: np.ndarray, ids: np.ndarray, score: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The ``k`` best rows of each query; equal scores go by the smaller id."""
+        order = np.lexsort((ids, -score, query_id))
+        query_id = query_id[order]
+        keep = np.arange(len(order)) - np.searchsorted(query_id, query_id) < k
+        return query_id[keep], ids[order[keep]], score[order[keep]]
+
+    def best(ids: np.ndarray, own: np.ndarray, query_ids: np.ndarray, query: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rough = query @ own.T
         rough[query_ids[:, None] == ids[None, :]] = -np.inf
         depth = min(k, len(ids))
@@ -198,12 +221,7 @@ def search(vectors: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id
         # Sums may differ in their last bits by position; all within that reach are scored again, alike.
         slack = 1e-12 * np.linalg.norm(query, axis=1) * np.linalg.norm(own, axis=1).max()
         row, col = np.nonzero((rough >= (bar - slack)[:, None]) & (rough > -np.inf))
-        score = (query[row] * own[col]).sum(1)
-        order = np.lexsort((ids[col], -score, row))
-        row, col, score = row[order], col[order], score[order]
-        nth = np.arange(len(row)) - np.searchsorted(row, row)
-        keep = nth < k
-        yield pa.record_batch([pa.array(query_ids[row[keep]]), pa.array(ids[col[keep]]), pa.array(score[keep])], ["query_id", "id", "score"])
+        return foremost(query_ids[row], ids[col], (query[row] * own[col]).sum(1))
 
     found = pairs.mapInArrow(rank, f"query_id {id_type}, id {id_type}, score double")
     place_in_query = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))

@@ -219,7 +219,7 @@ def test_neighbours_of_a_small_table_are_exact(spark):
     random = np.random.default_rng(1)
     vectors = random.standard_normal((90, 8))
     vectors[7] = vectors[3]
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(100, None), (101, [0.0] * 8), (102, [math.nan] * 8)]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(100, None), (101, [0.0] * 8), (102, [math.nan] * 8), (120, [9.0] * 5)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     got = neighbours.search(table, table.filter("vec_id % 20 = 0"), 5).collect()
     for q in range(0, 90, 20):
@@ -228,6 +228,31 @@ def test_neighbours_of_a_small_table_are_exact(spark):
         assert [r["vec_id"] for r in sorted(got, key=lambda r: r["rank"]) if r["query_id"] == q] == want
 
 
+def test_neighbours_over_several_parts_are_mostly_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "PART_ROWS", 400)
+    monkeypatch.setattr(neighbours, "BLOCK_ROWS", 150)
+    monkeypatch.setattr(neighbours, "HELD_ROWS", 700)
+    random = np.random.default_rng(2)
+    vectors = random.standard_normal((40, 12))[random.integers(0, 40, 3200)] + 0.4 * random.standard_normal((3200, 12))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = neighbours.search(table, table.filter("vec_id % 20 = 0"), 10).collect()
+    assert len(got) == 1600 and len({(r["query_id"], r["rank"]) for r in got}) == 1600
+    hits = 0
+    for q in range(0, 3200, 20):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:10]) & {r["vec_id"] for r in got if r["query_id"] == q})
+    assert hits >= 0.9 * 1600
+    assert all(math.isclose(r["score"], vectors[r["query_id"]] @ vectors[r["vec_id"]], rel_tol=1e-9) for r in got)
+
+
+def test_signatures_of_the_same_texts_are_one(spark):
+    members = {1: "abc", 2: "abc", 3: "abd", 4: "ab", 5: "a", 6: "abcd", 7: "abc"}
+    entries = spark.createDataFrame([(s, n) for s, nodes in members.items() for n in nodes], "signature long, node string")
+    got = near_duplicates.telling_signatures(entries).collect()
+    assert sorted(map(tuple, got)) == [(1, "a"), (3, "a"), (4, "a"), (6, "a")]
+
+
 def test_longest_fitting_rule_decides(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/x/", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://A.net/x/1?q", "http://b.a.net/x/", "http://a.net/y", "http://a.net", "http://anet/", None, "no url", "http://c.com/x/"]
