@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from quotespark.llm.repeated_passages import PRIME, deal, pack, unpack
 from quotespark.llm.text import slices, with_bytes
-from quotespark.llm.training import SHARDS, shards
+from quotespark.llm.training import State, shards, work_on_shards
 from quotespark.session import shared_dir
 
 END = b""  # the token after the last word; also what stands before the first
@@ -40,17 +40,19 @@ OWN_CLASS = 96  # the end and the most frequent words
 HELD_WORDS = 1 << 17
 HASH_ROWS = 1 << 13
 ROUNDS = 12
+EVENT_SHARDS = 2  # for at most CLASSES**3 counts
 SMOOTHING = 1.0
 # Distinct words a task counts before it passes them on.
 MAX_COUNTED = 400_000
 # How many tokens' worth of evidence the shorter history is, against the counts after the longer one.
 PRIOR = 30.0
 WORD_BITS = np.uint64(28)  # of a feature's hash; the bits above are those of the word before and the class
+RARE = np.uint64(1 << 27)  # marks the hash of a word that is not held; a held word stands there by its place
 BUCKET_BYTES = 24 << 20  # text whose tokens one bucket gets, about
 HELD_FEATURES = 1_500_000  # what a task gathers before it deals it out
 
 COUNTED = {"near": np.dtype(np.uint64), "far": np.dtype(np.uint32), "n": np.dtype(np.int32)}
-ASKED = {"near": np.dtype(np.uint64), "far": np.dtype(np.uint32), "doc": np.dtype(np.int32), "place": np.dtype(np.int32)}
+ASKED = {"near": np.dtype(np.uint64), "far": np.dtype(np.uint32), "doc": np.dtype(np.int32)}
 
 
 def spelled_class(word: bytes) -> int:
@@ -147,17 +149,24 @@ def mixed(*parts: np.ndarray) -> np.ndarray:
     return key
 
 
-def word_features(words: list[bytes], lengths: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The tokens that share a class, each with the hash of its class, the word before and itself, and that of the word two back."""
+def word_features(words: list[bytes], lengths: np.ndarray, found: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The tokens that share a class, each with the hash of its class and the word before, closed by the word itself, and that of the word two back."""
     # Spark starts all Python workers with the same hash seed.
     own = np.fromiter(map(hash, words), np.int64, len(words)).view(np.uint64)
     own[np.cumsum(lengths) - 1] = 0
-    at = np.flatnonzero(classes >= OWN_CLASS)
+    at = np.flatnonzero(found["class"] >= OWN_CLASS)
     before, two_back = (v[at] for v in preceding(own, lengths))
-    near = mixed(before, classes[at]) >> WORD_BITS << WORD_BITS | mixed(own[at]) >> np.uint64(64) - WORD_BITS
+    place = found["place"][at]
+    word = np.where(place >= 0, place.view(np.uint64), mixed(own[at]) >> np.uint64(65) - WORD_BITS | RARE)
+    near = mixed(before, found["class"][at]) >> WORD_BITS << WORD_BITS | word
     return at, near, (mixed(two_back) >> np.uint64(40)).astype(np.uint32)
 
 
+def word_of(near: np.ndarray) -> np.ndarray:
+    """The place of each feature's word among the held ones; ``RARE`` or more for any other word."""
+    return near & (np.uint64(1) << WORD_BITS) - np.uint64(1)
+
+
 def bucket_of(near: np.ndarray, buckets: int) -> np.ndarray:
     """Features after the same word and of the same class share a bucket."""
     return ((near >> np.uint64(40)) * np.uint64(buckets) >> np.uint64(24)).astype(np.int64)
@@ -199,41 +208,29 @@ def log_chances(weights: np.ndarray, history: np.ndarray) -> np.ndarray:
     return logits - np.log(np.exp(logits).sum(1, keepdims=True))
 
 
-def gradient(weights: np.ndarray, rows: pa.Table) -> np.ndarray:
-    """Observed minus expected, and expected, activity of every weight over one shard's histories."""
+def activity(state: State, rows: pa.Table) -> State:
+    """How often each weight is active over one shard's histories: as the model expects, or as seen where there are no weights yet."""
     history, row = np.unique(rows.column("history").to_numpy(), return_inverse=True)
-    seen = np.zeros((len(history), CLASSES), np.float32)
-    np.add.at(seen, (row, rows.column("class").to_numpy()), rows.column("n").to_numpy())
-    expected = np.exp(log_chances(weights, history)) * seen.sum(1, keepdims=True)
-    sums = np.zeros((HASH_ROWS, 2, CLASSES), np.float32)
+    times = np.zeros((len(history), CLASSES))
+    np.add.at(times, (row, rows.column("class").to_numpy()), rows.column("n").to_numpy())
+    if "weights" in state:
+        times = np.exp(log_chances(state["weights"], history)) * times.sum(1, keepdims=True)
+    sums = np.zeros((HASH_ROWS, CLASSES))
     for active in feature_rows(history):
-        np.add.at(sums[:, 0], active, seen - expected)
-        np.add.at(sums[:, 1], active, expected)
-    return sums
-
-
-def steps(events: DataFrame, weights: np.ndarray) -> np.ndarray:
-    """The next change of every weight. Executors add up the shards' gradients, each a part of the rows, so the driver holds one table."""
-    shared = events.sparkSession.sparkContext.broadcast(weights)
+        np.add.at(sums, active, times)
+    return {"sums": sums.astype(np.float32)}
 
-    def slope(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if held:
-            sums = gradient(shared.value, pa.Table.from_batches(held))
-            yield pa.record_batch([pa.array(np.arange(SHARDS, dtype=np.int32)), pa.array([p.tobytes() for p in np.array_split(sums, SHARDS)], pa.binary())], ["part", "sums"])
 
-    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, sums in zip(batch.column("part").to_pylist(), batch.column("sums").to_pylist()):
-                parts[part] = parts.get(part, 0) + np.frombuffer(sums, np.float32).reshape(-1, 2, CLASSES)
+def learn_classes(events: DataFrame) -> np.ndarray:
+    """Weights of the class features, by gradient steps over counted ``events``. A table of fixed size per shard passes the driver."""
+    weights = np.zeros((HASH_ROWS, CLASSES), np.float32)
+    total = lambda state: sum(s["sums"] for s, _ in work_on_shards(events, state, activity))
+    seen = total({})
+    for _ in range(ROUNDS):
+        expected = total({"weights": weights})
         # Four weights are active at a time; each takes a part of the step its own curvature allows.
-        done = [(np.clip(p[:, 0] / (p[:, 1] + SMOOTHING), -2, 4) / 4).astype(np.float32).tobytes() for p in parts.values()]
-        yield pa.record_batch([pa.array(list(parts), pa.int32()), pa.array(done, pa.binary())], ["part", "step"])
-
-    summed = events.mapInArrow(slope, "part int, sums binary").repartitionById(SHARDS, F.col("part")).mapInArrow(step, "part int, step binary")
-    found = sorted((r["part"], r["step"]) for r in summed.collect())
-    return np.frombuffer(b"".join(step for _, step in found), np.float32).reshape(-1, CLASSES) if found else np.zeros_like(weights)
+        weights += np.clip((seen - expected) / (expected + np.float32(SMOOTHING)), -2, 4) / 4
+    return weights
 
 
 def fit(train: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict:
@@ -253,7 +250,7 @@ def fit(train: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dic
     model = {
         "counts": counts, "rows": rows, "tokens": totals["n"] or 0, "types": totals["v"], "sizes": class_sizes(counts, own),
         "places": {w: i for i, (w, _) in enumerate(held)}, "classes": classes,
-        "seen": np.array([n for _, n in held], np.int64), "weights": np.zeros((HASH_ROWS, CLASSES), np.float32),
+        "seen": np.array([n for _, n in held], np.int64),
     }
     shared = train.sparkSession.sparkContext.broadcast((model["places"], classes))
 
@@ -267,9 +264,8 @@ def fit(train: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dic
         yield pa.record_batch([pa.array(hit // CLASSES), pa.array(hit % CLASSES), pa.array(events[hit])], ["history", "class", "n"])
 
     events = rows.mapInArrow(run, "history long, class long, n long").groupBy("history", "class").agg(F.sum("n").alias("n"))
-    events = shards(events, "history")
-    for _ in range(ROUNDS):
-        model["weights"] = model["weights"] + steps(events, model["weights"])
+    model["weights"] = learn_classes(shards(events, "history", n=EVENT_SHARDS))
+    shared.destroy()
     return model
 
 
@@ -290,7 +286,7 @@ def counted_features(rows: DataFrame, places: Broadcast, buckets: int) -> DataFr
         known = Held(places.value["places"])
         for part in slices(batches):
             words, lengths, found = locate(part.column("body").to_pylist(), known, places.value["classes"])
-            held.append(word_features(words, lengths, found["class"])[1:])
+            held.append(word_features(words, lengths, found)[1:])
             if sum(len(near) for near, _ in held) > HELD_FEATURES:
                 yield added_up(held)
                 held = []
@@ -336,15 +332,15 @@ def score(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str =
             logs[held] = log_seen[found["place"][held]]
             scores = chances[histories(found["class"], lengths) * CLASSES + found["class"]]
             sums = np.stack([lengths, *(np.bincount(doc, v, len(lengths)) for v in (held, logs, scores))])
-            at, near, far = word_features(words, lengths, found["class"])
-            bucket = bucket_of(near, buckets)
-            order = np.argsort(bucket, kind="stable")
-            for b, rows in enumerate(np.split(order, np.searchsorted(bucket[order], np.arange(1, buckets)))):
+            at, near, far = word_features(words, lengths, found)
+            # Sorted features take less room, and buckets are ranges of them.
+            order = np.argsort(near)
+            for b, rows in enumerate(np.split(order, np.searchsorted(bucket_of(near[order], buckets), np.arange(1, buckets)))):
                 # What needs no word features goes to one of the buckets.
                 whole = b == len(words) % buckets
                 if not whole and not len(rows):
                     continue
-                asked = {"near": near[rows], "far": far[rows], "doc": doc[at[rows]].astype(np.int32), "place": found["place"][at[rows]].astype(np.int32)}
+                asked = {"near": near[rows], "far": far[rows], "doc": doc[at[rows]].astype(np.int32)}
                 rare = [words[i] for i in at[rows][~held[at[rows]]]]
                 ids = pa.ListArray.from_arrays(pa.array([0, len(lengths)], pa.int32()), part.column("id"))
                 yield pa.record_batch(
@@ -365,14 +361,15 @@ def score(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str =
         for question, q, a, b in zip(questions, asked, np.split(a, ends), np.split(b, ends)):
             ids, sums = question.column("ids").flatten(), np.frombuffer(question.column("sums")[0].as_py())
             sums = sums.reshape(4, -1) if len(sums) else np.zeros((4, len(ids)))
-            held = q["place"] >= 0
-            place = q["place"][held]
+            word, rare = word_of(q["near"]), question.column("rare")[0].as_py()
+            held = word < RARE
+            place = word[held].astype(np.int64)
             logs = np.log10(a[held] + b[held] * (m["seen"][place] + 1) / (m["sizes"][m["classes"][place]] + 1))
             scores = sums[3] + np.bincount(q["doc"][held], logs, len(ids))
             # A row for each text, under a key that no word equals, and one for each rare word.
             texts = np.flatnonzero((scores != 0) | (sums[0] > 0))
-            keys = [b" %d" % i for i in texts] + question.column("rare")[0].as_py()
-            a, b, of_class = a[~held], b[~held], m["sizes"][-1 - q["place"][~held]] + 1
+            keys = [b" %d" % i for i in texts] + rare
+            a, b, of_class = a[~held], b[~held], m["sizes"][np.fromiter(map(spelled_class, rare), np.int64, len(rare))] + 1
             rest = np.zeros(len(a))
             column = lambda of_text, of_word: pa.array(np.concatenate([of_text, of_word]))
             yield pa.record_batch([

@@ -53,10 +53,10 @@ def bounded_texts(rated: DataFrame, strata: str, per_stratum: int, id_col: str,
     return sample.select(text_bytes(text_col).alias("body"), F.col(strata).cast("int").alias(strata), "weight")
 
 
-def shards(sample: DataFrame, *by: str) -> DataFrame:
+def shards(sample: DataFrame, *by: str, n: int = SHARDS) -> DataFrame:
     """The training rows in a fixed number of partitions (rows equal in ``by`` together), kept in the shared folder so that no round computes them again."""
     shared_dir(sample.sparkSession)
-    return sample.repartition(SHARDS, *by).checkpoint()
+    return sample.repartition(n, *by).checkpoint()
 
 
 def work_on_shards(rows: DataFrame, state: State, work: Callable[[State, pa.Table], State]) -> list[tuple[State, int]]:
