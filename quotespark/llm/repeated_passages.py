@@ -292,7 +292,7 @@ def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns, l
         n = c["n"].astype(np.int64)
         row = np.repeat(np.arange(len(n)), n)
         nth = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
-        keys = passage_keys(np.frombuffer(c["text"].tobytes() + bytes(8), np.uint8), row * span + nth, length)
+        keys = passage_keys(c["text"].view(np.uint8), row * span + nth, length)
         order = np.argsort(keys)
         starts = np.flatnonzero(np.concatenate([[True], keys[order][1:] != keys[order][:-1]]))
         doc = c["doc"][row]
