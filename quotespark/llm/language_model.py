@@ -49,6 +49,7 @@ PRIOR = 30.0
 WORD_BITS = np.uint64(28)  # of a feature's hash; the bits above are those of the word before and the class
 RARE = np.uint64(1 << 27)  # marks the hash of a word that is not held; a held word stands there by its place
 BUCKET_BYTES = 24 << 20  # text whose tokens one bucket gets, about
+BUCKET_PARTS = 6  # in which a task works on its bucket, one after the other
 HELD_FEATURES = 1_500_000  # what a task gathers before it deals it out
 
 COUNTED = {"near": np.dtype(np.uint64), "far": np.dtype(np.uint32), "n": np.dtype(np.int32)}
@@ -194,6 +195,16 @@ def word_chances(counted: dict[str, np.ndarray], near: np.ndarray, far: np.ndarr
     return a, b
 
 
+def bucket_chances(counted: dict[str, np.ndarray], near: np.ndarray, far: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """``word_chances`` of one of the ``buckets``, worked out in parts to save memory."""
+    a, b = np.empty(len(near)), np.empty(len(near))
+    asked_part, counted_part = (bucket_of(n, buckets * BUCKET_PARTS) % BUCKET_PARTS for n in (near, counted["near"]))
+    for part in range(BUCKET_PARTS):
+        mine, theirs = asked_part == part, counted_part == part
+        a[mine], b[mine] = word_chances({k: v[theirs] for k, v in counted.items()}, near[mine], far[mine])
+    return a, b
+
+
 def feature_rows(history: np.ndarray) -> np.ndarray:
     """Hashed rows of the weight table that are active after each history: none, word before, skip, both."""
     two_back, before = np.divmod(history.astype(np.uint64), np.uint64(CLASSES))
@@ -266,6 +277,8 @@ def fit(train: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dic
     events = rows.mapInArrow(run, "history long, class long, n long").groupBy("history", "class").agg(F.sum("n").alias("n"))
     model["weights"] = learn_classes(shards(events, "history", n=EVENT_SHARDS))
     shared.destroy()
+    # Both counts are checkpointed; Spark deletes their shuffle files once the JVM has collected what refers to them.
+    train.sparkSession.sparkContext._jvm.System.gc()
     return model
 
 
@@ -356,7 +369,7 @@ def score(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str =
         asked = [unpack([v] if (v := b.column("packed")[0].as_py()) else [], ASKED) for b in questions]
         if not asked:
             return
-        a, b = word_chances(counted, *(np.concatenate([q[k] for q in asked]) for k in ("near", "far")))
+        a, b = bucket_chances(counted, *(np.concatenate([q[k] for q in asked]) for k in ("near", "far")), buckets)
         ends = np.cumsum([len(q["doc"]) for q in asked])[:-1]
         for question, q, a, b in zip(questions, asked, np.split(a, ends), np.split(b, ends)):
             ids, sums = question.column("ids").flatten(), np.frombuffer(question.column("sums")[0].as_py())
