@@ -33,6 +33,8 @@ MARK_BITS = 1 << 24
 SKETCH = ["s0", "s1", "s2", "s3"]
 # Sets of up to this many tokens are told apart by the 256 bits that every set has.
 SMALL_SET = 400
+# How many of its signatures a text brings along to tell where it has met another before. Only speed depends on it.
+MEETING_PLACES = 16
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -132,12 +134,36 @@ def wide_apart(a: str, b: str) -> Column:
 
 
 def plausible(a: str, b: str, percent: int) -> Column:
-    """Whether two sets, by their sizes and sketches, can be similar; never false for those that are."""
+    """Whether two sets, by their sizes and short sketches, can be similar; never false for those that are."""
     size_a, size_b = F.col(f"{a}.n"), F.col(f"{b}.n")
     apart = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in SKETCH), F.lit(0))
     near_in_size = 100 * F.least(size_a, size_b) >= percent * F.greatest(size_a, size_b)
-    most = (size_a + size_b) * (100 - percent)
-    return near_in_size & (apart * (100 + percent) <= most) & (wide_apart(a, b) * (100 + percent) <= most)
+    return near_in_size & (apart * (100 + percent) <= (size_a + size_b) * (100 - percent))
+
+
+def wide_plausible(pairs: DataFrame, wide: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` (``low``, ``high``) without those that differ too much by their wide sketches, where both have one."""
+    near = wide_apart("a", "b") * (100 + percent) <= (F.col("a.n") + F.col("b.n")) * (100 - percent)
+    return (
+        pairs.join(wide.alias("a"), F.col("low") == F.col("a.node"), "left").join(wide.alias("b"), F.col("high") == F.col("b.node"), "left")
+        .filter(F.coalesce(near, F.lit(True))).select("low", "high")
+    )
+
+
+def meetings(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """Pairs (``low``, ``high``) of ``members`` that share a signature but no component, and can be similar.
+
+    Texts may share a hundred signatures. They meet at the smallest one, which is known where both
+    have it among their first ``MEETING_PLACES``; only other pairs are returned more than once.
+    """
+    places = members.groupBy("node").agg(F.slice(F.array_sort(F.collect_set("signature")), 1, MEETING_PLACES).alias("places"))
+    known = members.join(places.join(sketches, "node"), "node")
+    met_before = F.array_min(F.array_intersect("a.places", "b.places")) < F.col("a.signature")
+    meet = (
+        (F.col("a.signature") == F.col("b.signature")) & (F.col("a.node") < F.col("b.node"))
+        & (F.col("a.component") != F.col("b.component")) & plausible("a", "b", percent) & ~F.coalesce(met_before, F.lit(False))
+    )
+    return known.alias("a").join(known.alias("b"), meet).select(F.col("a.node").alias("low"), F.col("b.node").alias("high"))
 
 
 def lists(arrays: list[np.ndarray]) -> pa.ListArray:
@@ -258,14 +284,16 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id
 
     indexed = rows.mapInArrow(index, f"id {kind}, n long, head {kind}, signatures array<long>, {', '.join(f'{s} long' for s in SKETCH)}, wide array<long>").checkpoint()
     # One sketch for each node, also where rows repeat an id.
-    sketches = indexed.select(F.col("id").alias("node"), "n", *SKETCH, "wide").dropDuplicates(["node"])
+    sketches = indexed.select(F.col("id").alias("node"), "n", *SKETCH).dropDuplicates(["node"])
+    wide = indexed.filter("size(wide) > 0").select(F.col("id").alias("node"), "n", "wide").dropDuplicates(["node"])
     entries = indexed.select(F.explode("signatures").alias("signature"), F.col("id").alias("node"))
     shared = entries.join(telling_signatures(entries), "signature").checkpoint()
     tried = shared.filter("leader < node").select(F.col("leader").alias("low"), F.col("node").alias("high")).distinct()
     tried = (
         tried.join(sketches.alias("a"), F.col("low") == F.col("a.node")).join(sketches.alias("b"), F.col("high") == F.col("b.node"))
-        .filter(plausible("a", "b", percent)).select("low", "high").checkpoint()
+        .filter(plausible("a", "b", percent)).select("low", "high")
     )
+    tried = wide_plausible(tried, wide, percent).checkpoint()
     copies = indexed.filter("id != head").select(F.col("head").alias("low"), F.col("id").alias("high"))
     links = verified(tried, rows, width, percent).union(copies)
 
@@ -273,16 +301,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id
     groups = connected_components(links)
     placed = shared.join(groups, "node", "left").select("signature", "node", F.coalesce("component", "node").alias("component"))
     mixed = placed.groupBy("signature").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
-    unsettled = placed.join(mixed.select("signature"), "signature").join(sketches, "node").checkpoint()
-    different = (
-        (F.col("a.signature") == F.col("b.signature")) & (F.col("a.node") < F.col("b.node"))
-        & (F.col("a.component") != F.col("b.component")) & plausible("a", "b", percent)
-    )
-    rest = (
-        unsettled.alias("a").join(unsettled.alias("b"), different)
-        .select(F.col("a.node").alias("low"), F.col("b.node").alias("high")).distinct()
-        .join(tried, ["low", "high"], "left_anti").checkpoint()
-    )
+    unsettled = placed.join(mixed.select("signature"), "signature").checkpoint()
+    rest = meetings(unsettled, sketches, percent).distinct().join(tried, ["low", "high"], "left_anti")
+    rest = wide_plausible(rest, wide, percent).checkpoint()
     groups = connected_components(links.union(verified(rest, rows, width, percent)))
     return indexed.join(groups, F.col("id") == F.col("node"), "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")

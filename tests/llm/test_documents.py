@@ -253,6 +253,14 @@ def test_signatures_of_the_same_texts_are_one(spark):
     assert sorted(map(tuple, got)) == [(1, "a"), (3, "a"), (4, "a"), (6, "a")]
 
 
+def test_texts_that_share_many_signatures_meet_once(spark):
+    # Texts 1 to 4 share 100 signatures; 1 and 2 are in one component already. Text 5 is too short to be like any.
+    members = spark.createDataFrame([(s, n, max(n, 2)) for s in range(100) for n in range(1, 6)], "signature long, node long, component long")
+    sketches = spark.createDataFrame([(n, 10 if n == 5 else 300, 0, 0, 0, 0) for n in range(1, 6)], "node long, n long, s0 long, s1 long, s2 long, s3 long")
+    got = near_duplicates.meetings(members, sketches, 85).collect()
+    assert sorted(map(tuple, got)) == [(1, 3), (1, 4), (2, 3), (2, 4), (3, 4)]
+
+
 def test_longest_fitting_rule_decides(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/x/", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://A.net/x/1?q", "http://b.a.net/x/", "http://a.net/y", "http://a.net", "http://anet/", None, "no url", "http://c.com/x/"]
