@@ -23,10 +23,11 @@ from quotespark.llm.text import slices, with_bytes
 from quotespark.session import shared_dir
 
 LEAD = 16  # leading bytes by which suffixes are sorted
-BUCKET_ANCHORS = 150_000
+PASSAGE_BYTES = 50
+BUCKET_ANCHORS = 150_000  # for passages of ``PASSAGE_BYTES``; longer ones have fewer anchors, each with more passages
 SAMPLE_BYTES = 16 << 20  # text from which the splitters are drawn, about
 HELD_ANCHORS = 1_500_000  # what a task gathers before it deals it out
-HELD_PASSAGES = 300_000
+HELD_BYTES = 24 << 20  # text around anchors, likewise
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 
 Columns = dict[str, np.ndarray]
@@ -153,7 +154,7 @@ def deal(columns: Columns, bucket: np.ndarray) -> pa.RecordBatch:
 
 def draw_splitters(rows: DataFrame, total: int, length: int) -> Columns:
     """Keys that cut all anchors into buckets of about equal size, from a sample of whole texts."""
-    buckets = 1 + int(total * 2 / (reach(length) + 1) / BUCKET_ANCHORS)
+    buckets = 1 + int(total * 2 / (reach(min(length, PASSAGE_BYTES)) + 1) / BUCKET_ANCHORS)
     if buckets == 1:
         return {"first": np.zeros(0, np.uint64), "second": np.zeros(0, np.uint64)}
 
@@ -274,7 +275,7 @@ def repeated_spans(rows: DataFrame, candidates: DataFrame, splitters: Columns, l
                 "text": text, "n": n.astype(np.uint16), "doc": part.column("id").to_numpy()[doc], "at": (low - starts[doc]).astype(np.int32),
                 "first": first[row], "second": second[row], "bucket": bucket,
             })
-            if sum(len(h["at"]) for h in held) > HELD_PASSAGES:
+            if sum(h["text"].nbytes for h in held) > HELD_BYTES:
                 yield sorted_out(held)
                 held = []
         if held:
@@ -325,7 +326,7 @@ def cut(body: bytes, spans: np.ndarray) -> tuple[bytes, int, int]:
     return np.frombuffer(body, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = 50) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = PASSAGE_BYTES) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts in a document with a smaller id.
 
     Strings are compared as UTF-8 bytes, on the texts as given. Returns one row

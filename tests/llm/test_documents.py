@@ -261,6 +261,14 @@ def test_texts_that_share_many_signatures_meet_once(spark):
     assert sorted(map(tuple, got)) == [(1, 3), (1, 4), (2, 3), (2, 4), (3, 4)]
 
 
+def test_longer_passages_do_not_make_buckets_larger(docs, monkeypatch):
+    monkeypatch.setattr(repeated_passages, "BUCKET_ANCHORS", 200)
+    rows = docs.selectExpr("doc_id AS id", "coalesce(cast(text AS binary), X'') AS body")
+    total = rows.selectExpr("sum(octet_length(body))").first()[0]
+    sizes = [len(repeated_passages.draw_splitters(rows, total, length)["first"]) for length in (50, 100)]
+    assert sizes[1] >= sizes[0] > 1
+
+
 def test_longest_fitting_rule_decides(spark):
     rules = spark.createDataFrame([("net", "/", "block"), ("a.net", "/x/", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = ["http://A.net/x/1?q", "http://b.a.net/x/", "http://a.net/y", "http://a.net", "http://anet/", None, "no url", "http://c.com/x/"]
