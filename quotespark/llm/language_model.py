@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotespark.llm.repeated_passages import PRIME, deal, pack, unpack
-from quotespark.llm.text import slices, with_bytes
+from quotespark.llm.text import WORDS_SLICE_BYTES, slices, with_bytes
 from quotespark.llm.training import State, shards, work_on_shards
 from quotespark.session import shared_dir
 
@@ -49,7 +49,7 @@ PRIOR = 30.0
 WORD_BITS = np.uint64(28)  # of a feature's hash; the bits above are those of the word before and the class
 RARE = np.uint64(1 << 27)  # marks the hash of a word that is not held; a held word stands there by its place
 BUCKET_BYTES = 24 << 20  # text whose tokens one bucket gets, about
-BUCKET_PARTS = 6  # in which a task works on its bucket, one after the other
+BUCKET_PARTS = 12  # in which a task works on its bucket, one after the other
 HELD_FEATURES = 1_500_000  # what a task gathers before it deals it out
 
 COUNTED = {"near": np.dtype(np.uint64), "far": np.dtype(np.uint32), "n": np.dtype(np.int32)}
@@ -82,7 +82,7 @@ def word_counts(rows: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[bytes] = Counter()
         emit = lambda: pa.record_batch([pa.array(list(counts), pa.binary()), pa.array(list(counts.values()), pa.int64())], ["word", "n"])
-        for part in slices(batches):
+        for part in slices(batches, limit=WORDS_SLICE_BYTES):
             counts.update(tokens(part.column("body").to_pylist())[0])
             if len(counts) > MAX_COUNTED:
                 yield emit()
@@ -198,7 +198,7 @@ def word_chances(counted: dict[str, np.ndarray], near: np.ndarray, far: np.ndarr
 def bucket_chances(counted: dict[str, np.ndarray], near: np.ndarray, far: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
     """``word_chances`` of one of the ``buckets``, worked out in parts to save memory."""
     a, b = np.empty(len(near)), np.empty(len(near))
-    asked_part, counted_part = (bucket_of(n, buckets * BUCKET_PARTS) % BUCKET_PARTS for n in (near, counted["near"]))
+    asked_part, counted_part = ((bucket_of(n, buckets * BUCKET_PARTS) % BUCKET_PARTS).astype(np.uint8) for n in (near, counted["near"]))
     for part in range(BUCKET_PARTS):
         mine, theirs = asked_part == part, counted_part == part
         a[mine], b[mine] = word_chances({k: v[theirs] for k, v in counted.items()}, near[mine], far[mine])
@@ -268,7 +268,7 @@ def fit(train: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dic
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, classes = Held(shared.value[0]), shared.value[1]
         events = np.zeros(CLASSES**3, np.int64)
-        for part in slices(batches):
+        for part in slices(batches, limit=WORDS_SLICE_BYTES):
             _, lengths, found = locate(part.column("body").to_pylist(), places, classes)
             np.add.at(events, histories(found["class"], lengths) * CLASSES + found["class"], 1)
         hit = np.flatnonzero(events)
@@ -297,7 +297,7 @@ def counted_features(rows: DataFrame, places: Broadcast, buckets: int) -> DataFr
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         known = Held(places.value["places"])
-        for part in slices(batches):
+        for part in slices(batches, limit=WORDS_SLICE_BYTES):
             words, lengths, found = locate(part.column("body").to_pylist(), known, places.value["classes"])
             held.append(word_features(words, lengths, found)[1:])
             if sum(len(near) for near, _ in held) > HELD_FEATURES:
@@ -337,7 +337,7 @@ def score(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str =
         places = Held(m["places"])
         chances = (log_chances(m["weights"], np.arange(CLASSES**2)) / np.log(10)).ravel()
         log_seen = np.log10(m["seen"] + 1)
-        for part in slices(batches):
+        for part in slices(batches, limit=WORDS_SLICE_BYTES):
             words, lengths, found = locate(part.column("body").to_pylist(), places, m["classes"])
             doc = np.repeat(np.arange(len(lengths)), lengths)
             held = found["place"] >= 0
@@ -363,18 +363,25 @@ def score(docs: DataFrame, model: dict, id_col: str = "doc_id", text_col: str =
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
-        dealt = [b.slice(i, 1) for b in batches for i in range(b.num_rows)]
-        questions = [b for b in dealt if b.column("ids").null_count == 0]
-        counted = unpack([b.column("packed")[0].as_py() for b in dealt if b.column("ids").null_count], COUNTED)
-        asked = [unpack([v] if (v := b.column("packed")[0].as_py()) else [], ASKED) for b in questions]
+        questions, asked, counts = [], [], []
+        for row in (b.slice(i, 1) for b in batches for i in range(b.num_rows)):
+            packed = row.column("packed")[0].as_py()
+            if row.column("ids").null_count:
+                counts.append(packed)
+            else:
+                asked.append(unpack([packed] if packed else [], ASKED))
+                # A copy, so that the batch and its packed features are not held on to.
+                questions.append(row.select(["ids", "rare", "sums"]).take(pa.array([0])))
         if not asked:
             return
-        a, b = bucket_chances(counted, *(np.concatenate([q[k] for q in asked]) for k in ("near", "far")), buckets)
         ends = np.cumsum([len(q["doc"]) for q in asked])[:-1]
-        for question, q, a, b in zip(questions, asked, np.split(a, ends), np.split(b, ends)):
+        near, far = (np.concatenate([q.pop(k) for q in asked]) for k in ("near", "far"))
+        a, b = bucket_chances(unpack(counts, COUNTED), near, far, buckets)
+        del counts, far
+        for question, q, near, a, b in zip(questions, asked, np.split(near, ends), np.split(a, ends), np.split(b, ends)):
             ids, sums = question.column("ids").flatten(), np.frombuffer(question.column("sums")[0].as_py())
             sums = sums.reshape(4, -1) if len(sums) else np.zeros((4, len(ids)))
-            word, rare = word_of(q["near"]), question.column("rare")[0].as_py()
+            word, rare = word_of(near), question.column("rare")[0].as_py()
             held = word < RARE
             place = word[held].astype(np.int64)
             logs = np.log10(a[held] + b[held] * (m["seen"][place] + 1) / (m["sizes"][m["classes"][place]] + 1))

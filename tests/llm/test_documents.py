@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -182,6 +183,18 @@ def test_word_chances_add_up_to_one():
             assert math.isclose((a + b * shares).sum(), 1)
 
 
+def test_word_chances_of_a_bucket_take_little_memory():
+    random, n = np.random.default_rng(3), 400_000
+    near, far = random.integers(0, 1 << 64, n, np.uint64), random.integers(0, 9, n).astype(np.uint32)
+    counted = {"near": near.copy(), "far": far.copy(), "n": np.ones(n, np.int32)}
+    tracemalloc.start()
+    found = language_model.bucket_chances(counted, near, far, 1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 48 * n
+    assert all(np.array_equal(f, e) for f, e in zip(found, language_model.word_chances(counted, near, far)))
+
+
 def test_languages_are_told_apart(spark, docs):
     rows = [(i, ("the cat and the dog " if i % 2 else "der Hund und die Katze ") * (1 + i % 5), "en" if i % 2 else "de") for i in range(60)]
     model = language.fit(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
