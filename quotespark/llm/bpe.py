@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotespark.llm.text import slices, with_bytes
+from quotespark.llm.text import WORDS_SLICE_BYTES, slices, with_bytes
 
 def split_pattern(letters: str, numbers: str, blanks: str) -> str:
     """The published split pattern of byte-level BPE vocabularies, for the given classes of characters."""
@@ -44,9 +44,9 @@ def split_text(text: str) -> list[str]:
 
 
 ID_TYPE = np.dtype("<u4")
-# Entries a worker keeps before it starts afresh; only speed depends on them.
-MAX_WORDS = 800_000
-MAX_PAIRS = 1_000_000
+# Entries a worker keeps at most before it starts afresh; only speed and memory depend on them.
+MAX_WORDS = 400_000
+MAX_PAIRS = 250_000
 
 _LOADED: dict[str, "ByteBpe"] = {}
 
@@ -145,15 +145,18 @@ class ByteBpe:
 
     def encode_texts(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        if len(self.words) > MAX_WORDS:
-            self.words = dict(self.special)
         pieces = []
         for text in texts:
             if self.special_split and any(s in text for s in self.special):
                 pieces.append([w for part in self.special_split.split(text) for w in ([part] if part in self.special else split_text(part))])
             else:
                 pieces.append(split_text(text))
-        self.encode_words(set().union(*pieces).difference(self.words))
+        words = set().union(*pieces)
+        new = words.difference(self.words)
+        if len(self.words) + len(new) > MAX_WORDS:
+            self.words = dict(self.special)
+            new = words.difference(self.words)
+        self.encode_words(new)
         return [b"".join(map(self.words.__getitem__, p)) for p in pieces]
 
     def decode_ids(self, ids: bytes) -> str:
@@ -186,7 +189,7 @@ def encode(docs: DataFrame, vocabulary: str | None = None, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = load(shared.value)
-        for part in slices(batches):
+        for part in slices(batches, limit=WORDS_SLICE_BYTES):
             texts = [b.decode("utf-8", "replace") for b in part.column("body").to_pylist()]
             yield pa.record_batch([part.column("id"), pa.array(bpe.encode_texts(texts), pa.binary())], ["id", "ids"])
 

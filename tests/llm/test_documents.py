@@ -131,6 +131,17 @@ def test_encoding_equals_the_library_and_decodes_to_the_text(docs):
         assert row["text"] == (TEXTS[i] or "")
 
 
+def test_encoder_holds_no_more_words_than_it_may(monkeypatch):
+    with open(bpe.default_vocabulary(), encoding="utf-8") as file:
+        encoder = bpe.ByteBpe(file.read())
+    texts = [" ".join(f"{part}x{i}" for i in range(60)) for part in range(6)]
+    expected = [encoder.encode_texts([t])[0] for t in texts]
+    monkeypatch.setattr(bpe, "MAX_WORDS", 300)
+    encoder.words = dict(encoder.special)
+    for text, ids in zip(texts * 2, expected * 2):
+        assert encoder.encode_texts([text]) == [ids] and len(encoder.words) <= 300
+
+
 def test_mix_meets_its_targets_and_repeats(docs):
     first, again = (by_id(mixing.mix_sources(docs)) for _ in range(2))
     assert first == again
